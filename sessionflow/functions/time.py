@@ -1,4 +1,4 @@
-"""ISO-8601 instants to epoch milliseconds, independent of the session time zone."""
+"""ISO-8601 instants to epoch milliseconds or microseconds, independent of the session time zone."""
 
 from __future__ import annotations
 
@@ -11,12 +11,7 @@ ISO_INSTANT_PATTERN = (
 )
 
 
-def parse_instant_ms(text: Column) -> Column:
-    """Epoch milliseconds of an ISO-8601 instant; digits below the millisecond are truncated.
-
-    Anything that is not a full instant (a bare date, bare digits, an impossible
-    date or time, a missing zone) gives null.
-    """
+def _parse_instant(text: Column, digits: int, unit: int) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, ISO_INSTANT_PATTERN, i)
 
@@ -26,11 +21,40 @@ def parse_instant_ms(text: Column) -> Column:
     shaped = text.rlike(ISO_INSTANT_PATTERN)
     base = F.try_make_timestamp(
         num(1), num(2), num(3), num(4), num(5), part(6).try_cast("decimal(8,6)"), F.lit("UTC"))
-    frac_ms = F.coalesce(F.substring(F.rpad(part(8), 3, "0"), 1, 3).try_cast("long"), F.lit(0))
+    frac = F.coalesce(F.substring(F.rpad(part(8), digits, "0"), 1, digits).try_cast("long"), F.lit(0))
     sign = F.when(part(10) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h = F.coalesce(num(11), F.lit(0))
     off_m = F.coalesce(num(12), F.lit(0))
-    offset_ms = sign * (off_h * 60 + off_m).cast("long") * 60_000
+    offset = sign * (off_h * 60 + off_m).cast("long") * F.lit(60 * unit)
     offset_ok = (off_h <= 18) & (off_m <= 59)
-    ms = F.unix_millis(base) + frac_ms - offset_ms
-    return F.when(shaped & offset_ok & base.isNotNull(), ms)
+    value = F.unix_seconds(base) * F.lit(unit) + frac - offset
+    return F.when(shaped & offset_ok & base.isNotNull(), value)
+
+
+def parse_instant_ms(text: Column) -> Column:
+    """Epoch milliseconds of an ISO-8601 instant; digits below the millisecond are truncated.
+
+    Anything that is not a full instant (a bare date, bare digits, an impossible
+    date or time, a missing zone) gives null.
+    """
+    return _parse_instant(text, 3, 1000)
+
+
+def parse_instant_us(text: Column) -> Column:
+    """Epoch microseconds of an ISO-8601 instant; finer digits are truncated."""
+    return _parse_instant(text, 6, 1_000_000)
+
+
+def parse_instant_timestamp(text: Column) -> Column:
+    """The instant as a timestamp, to the microsecond."""
+    return F.timestamp_micros(parse_instant_us(text))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_date_of_ms(ms: Column) -> Column:
+    """The UTC calendar date of epoch milliseconds."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
