@@ -125,6 +125,30 @@ def last_touch_attribution(pairs: DataFrame, seed: str = DEFAULT_SEED) -> DataFr
         "first_session_start_ms", "first_channel")
 
 
+def last_touch_from_lists(orders: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
+    """Last-touch attribution of orders that already carry their session list (the stream path)."""
+    sessions = F.coalesce(F.col("sessions"), F.array().cast(T.ArrayType(SESSION_ELEMENT)))
+    last = F.try_element_at(sessions, F.lit(-1))
+    first = F.try_element_at(sessions, F.lit(1))
+    has = F.size(sessions) > 0
+    zero = F.lit(0).cast("long")
+    return orders.select(
+        *ORDER_KEY, "order_id",
+        F.when(has, last["session_id"]).otherwise(name_uuid(F.col("order_id"))).alias("session_id"),
+        "user_id",
+        F.when(has, F.coalesce(last["marketing_channel"], F.lit(""))).otherwise(F.lit("")).alias("marketing_channel"),
+        F.when(has, F.coalesce(last["campaign"], F.lit(""))).otherwise(F.lit("")).alias("campaign"),
+        "ts_ms",
+        F.when(has, last["page_view_count"]).otherwise(zero).alias("page_view_count"),
+        F.when(has, last["duration_millis"]).otherwise(zero).alias("duration_millis"),
+        "total", "shipping",
+        F.when(has, hashed_weight(F.lit(seed), F.col("order_id"), last["session_id"])).otherwise(zero)
+        .alias("weight"),
+        "products", F.size(sessions).cast("long").alias("n_sessions"),
+        first["session_start_ms"].alias("first_session_start_ms"),
+        first["marketing_channel"].alias("first_channel"))
+
+
 LINE_COLUMNS = [
     "kafka_partition", "kafka_offset", "line_no", "order_id", "session_id", "user_id",
     "marketing_channel", "campaign", "ts_ms", "return_ts_ms", "page_view_count", "duration_millis",

@@ -174,7 +174,7 @@ def match_order_returns(attributed: DataFrame, returns: DataFrame,
     ``retention_ms`` older. All columns of ``attributed`` are kept.
     """
     judged = _judged_returns(attributed, returns, retention_ms).filter(F.col("reason").isNull())
-    return judged.select("_order.*", F.col("_t").alias("return_ts_ms"))
+    return judged.select("_prev._order.*", F.col("_t").alias("return_ts_ms"))
 
 
 def unmatched_returns(attributed: DataFrame, returns: DataFrame,
