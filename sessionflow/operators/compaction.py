@@ -58,3 +58,41 @@ def compact_attributed_orders(lines: DataFrame, key: tuple[str, ...] = DEFAULT_O
     rts = cols["returnTimestamp"]
     cols["returnTimestamp"] = F.when(F.unix_micros(rts) != 0, rts)
     return latest.select(*[cols[c].alias(c) for c in ORDER_TABLE_COLUMNS])
+
+
+# The same results stated in SQL (DuckDB dialect, tables as views by name).
+COMPACTED_SESSIONS_SQL = """
+WITH msgs AS (
+    SELECT DISTINCT ingest_offset, sessionId, userId, marketingChannel, campaign, "timestamp", pageViewCount,
+        durationMillis, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+    FROM stored_sessions
+)
+SELECT sessionId, event_date,
+    arg_min(userId, struct_pack(t := "timestamp", o := ingest_offset)) AS userId,
+    arg_min(marketingChannel, struct_pack(t := "timestamp", o := ingest_offset)) AS marketingChannel,
+    arg_min(campaign, struct_pack(t := "timestamp", o := ingest_offset)) AS campaign,
+    min("timestamp") AS "timestamp",
+    CAST(sum(pageViewCount) AS BIGINT) AS pageViewCount, CAST(sum(durationMillis) AS BIGINT) AS durationMillis
+FROM msgs GROUP BY sessionId, event_date
+"""
+
+
+def compacted_orders_sql(key: tuple[str, ...] = DEFAULT_ORDER_KEY) -> str:
+    """SQL of ``compact_attributed_orders`` for a given line key."""
+    keys = ", ".join(key)
+    return f"""
+WITH keyed AS (
+    SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date,
+        row_number() OVER (PARTITION BY {keys}, CAST(timezone('UTC', "timestamp") AS DATE)
+                           ORDER BY ingest_offset DESC) AS rn
+    FROM stored_orders
+)
+SELECT orderId, sessionId, productId, event_date, userId, marketingChannel, campaign, "timestamp",
+    CASE WHEN epoch_us(returnTimestamp) <> 0 THEN returnTimestamp END AS returnTimestamp,
+    pageViewCount, durationMillis, total, shipping, weight, productName, productPrice, productQuantity, ingest_offset
+FROM keyed WHERE rn = 1
+"""
+
+
+COMPACTED_ORDERS_SQL = compacted_orders_sql()
+REFERENCE_KEY_ORDERS_SQL = compacted_orders_sql(REFERENCE_ORDER_KEY)

@@ -208,3 +208,129 @@ def order_events(events: DataFrame) -> DataFrame:
 
 def view_events(events: DataFrame) -> DataFrame:
     return events.filter(~F.col("is_order"))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect, tables as views by name)
+# ---------------------------------------------------------------------------
+
+# Distinct messages with their event time in epoch ms (null when not a full instant).
+TIMED_MESSAGES_SQL = r"""
+distinct_messages AS (
+    SELECT DISTINCT kafka_partition, kafka_offset, broker_ts, "key", createdAt, pageview, "order"
+    FROM click_events
+),
+timed AS (
+    SELECT *,
+        regexp_matches(createdAt, '^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))$') AS shaped,
+        try_strptime(substr(createdAt, 1, 19), '%Y-%m-%dT%H:%M:%S') AS base_ts,
+        regexp_extract(createdAt, '\.(\d{1,9})', 1) AS frac,
+        regexp_extract(createdAt, '([+-])(\d{2}):(\d{2})$', 1) AS off_sign,
+        TRY_CAST(regexp_extract(createdAt, '([+-])(\d{2}):(\d{2})$', 2) AS INTEGER) AS off_h,
+        TRY_CAST(regexp_extract(createdAt, '([+-])(\d{2}):(\d{2})$', 3) AS INTEGER) AS off_m
+    FROM distinct_messages
+),
+messages AS (
+    SELECT * EXCLUDE (shaped, base_ts, frac, off_sign, off_h, off_m),
+        CASE WHEN shaped AND base_ts IS NOT NULL AND coalesce(off_h, 0) <= 18 AND coalesce(off_m, 0) <= 59 THEN
+            epoch_ms(base_ts) + coalesce(TRY_CAST(substr(rpad(frac, 3, '0'), 1, 3) AS BIGINT), 0)
+            - (CASE WHEN off_sign = '-' THEN -1 ELSE 1 END) * (coalesce(off_h, 0) * 60 + coalesce(off_m, 0)) * 60000
+        END AS ts_ms
+    FROM timed
+),
+checked AS (
+    SELECT *,
+        CASE
+            WHEN "key" IS NULL THEN 'null_key'
+            WHEN ts_ms IS NULL THEN 'bad_time'
+            WHEN pageview IS NOT NULL AND "order" IS NOT NULL THEN 'both_payloads'
+            WHEN pageview IS NULL AND "order" IS NULL THEN 'no_payload'
+            WHEN pageview IS NOT NULL AND pageview.uid IS NULL THEN 'null_uid'
+            WHEN pageview IS NOT NULL AND pageview.url IS NULL THEN 'null_url'
+            WHEN pageview IS NOT NULL THEN NULL
+            WHEN "order".orderId IS NULL OR "order".total IS NULL OR "order".shipping IS NULL THEN 'null_amount'
+            WHEN "order".products IS NULL OR NOT coalesce(list_bool_and(list_transform("order".products,
+                lambda p: p.price IS NOT NULL AND p.quantity IS NOT NULL)), true) THEN 'null_products'
+            WHEN abs("order".total) >= 1000000000000000000 OR abs("order".shipping) >= 1000000000000000000
+                OR NOT coalesce(list_bool_and(list_transform("order".products,
+                lambda p: abs(p.price) < 1000000000000000000)), true) THEN 'amount_overflow'
+        END AS reason
+    FROM messages
+),
+md5s AS (
+    SELECT *, md5(pageview.uid || '+' || pageview.url || '+' || createdAt) AS pv_md5 FROM checked
+),
+valid_events AS (
+    SELECT kafka_partition, kafka_offset, "key" AS user_id, ts_ms, "order" IS NOT NULL AS is_order,
+        CASE WHEN "order" IS NULL THEN substr(pv_md5, 1, 8) || '-' || substr(pv_md5, 9, 4) || '-3'
+            || substr(pv_md5, 14, 3) || '-' || translate(substr(pv_md5, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab')
+            || substr(pv_md5, 18, 3) || '-' || substr(pv_md5, 21, 12) END AS pageview_id,
+        CASE WHEN "order" IS NULL THEN pageview.channel END AS marketing_channel,
+        CASE WHEN "order" IS NULL THEN pageview.campaign END AS campaign,
+        CASE WHEN "order" IS NULL THEN pageview.url END AS landing_page,
+        "order".orderId AS order_id
+    FROM md5s WHERE reason IS NULL
+)
+"""
+
+CLASSIFIED_EVENTS_SQL = """
+SELECT DISTINCT kafka_partition, kafka_offset,
+    CASE WHEN pageview IS NOT NULL THEN 'pageView' WHEN "order" IS NOT NULL THEN 'order' ELSE 'unknown' END AS kind
+FROM click_events
+"""
+
+PAGEVIEW_IDS_SQL = """
+WITH m AS (
+    SELECT DISTINCT kafka_partition, kafka_offset, md5(pageview.uid || '+' || pageview.url || '+' || createdAt) AS d
+    FROM click_events
+    WHERE pageview IS NOT NULL AND pageview.uid IS NOT NULL AND pageview.url IS NOT NULL AND createdAt IS NOT NULL
+)
+SELECT kafka_partition, kafka_offset,
+    substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-3' || substr(d, 14, 3) || '-'
+    || translate(substr(d, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr(d, 18, 3) || '-'
+    || substr(d, 21, 12) AS pageview_id
+FROM m
+"""
+
+EVENT_TIMES_SQL = "WITH " + TIMED_MESSAGES_SQL + """
+SELECT kafka_partition, kafka_offset, ts_ms, timezone('UTC', epoch_ms(ts_ms)) AS event_time, ts_ms IS NOT NULL AS valid
+FROM messages
+"""
+
+REJECTED_EVENTS_SQL = "WITH " + TIMED_MESSAGES_SQL + """
+SELECT kafka_partition, kafka_offset, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+SCALED_AMOUNTS_SQL = """
+WITH m AS (
+    SELECT DISTINCT kafka_partition, kafka_offset, "order".orderId AS order_id,
+        CASE WHEN abs("order".total) < 1000000000000000000
+            THEN CAST(CAST("order".total AS DECIMAL(38, 4)) / 10000 AS DECIMAL(18, 4)) END AS total,
+        CASE WHEN abs("order".shipping) < 1000000000000000000
+            THEN CAST(CAST("order".shipping AS DECIMAL(38, 4)) / 10000 AS DECIMAL(18, 4)) END AS shipping
+    FROM click_events WHERE "order" IS NOT NULL
+)
+SELECT *, total IS NOT NULL AND shipping IS NOT NULL AS fits FROM m
+"""
+
+REDELIVERED_EVENTS_SQL = """
+SELECT CAST(arg_min(kafka_partition, struct_pack(o := kafka_offset, p := kafka_partition)) AS INTEGER) AS kafka_partition,
+    min(kafka_offset) AS kafka_offset,
+    CAST(count(DISTINCT (kafka_partition, kafka_offset)) AS BIGINT) AS messages,
+    CAST(count(*) AS BIGINT) AS copies
+FROM click_events
+GROUP BY "key", createdAt, pageview, "order"
+HAVING count(DISTINCT (kafka_partition, kafka_offset)) > 1 OR count(*) > 1
+"""
+
+TOP_VISITORS_SQL = "WITH " + TIMED_MESSAGES_SQL + """,
+per_user AS (
+    SELECT user_id, count(*) AS events, sum(CASE WHEN NOT is_order THEN 1 ELSE 0 END) AS page_views,
+        sum(CASE WHEN is_order THEN 1 ELSE 0 END) AS orders
+    FROM valid_events GROUP BY user_id
+)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, user_id) AS INTEGER) AS rank, user_id,
+    CAST(events AS BIGINT) AS events, CAST(page_views AS BIGINT) AS page_views, CAST(orders AS BIGINT) AS orders,
+    events / (SELECT count(*) FROM valid_events) AS share
+FROM per_user ORDER BY events DESC, user_id LIMIT 10
+"""

@@ -43,3 +43,17 @@ def upgrade_orders_table(df: DataFrame) -> DataFrame:
     if "returnedTimestamp" in df.columns:
         df = df.withColumnRenamed("returnedTimestamp", "returnTimestamp")
     return df.select(*ORDER_COLUMNS)
+
+
+# The same results stated in SQL (DuckDB dialect) for the exported tables.
+UPGRADED_SESSIONS_SQL = """
+SELECT sessionId, userId, marketingChannel, '' AS campaign, "timestamp", pageViewCount, durationMillis
+FROM legacy_sessions
+"""
+
+UPGRADED_ORDERS_SQL = """
+SELECT orderId, sessionId, userId, marketingChannel, '' AS campaign, "timestamp", pageViewCount, durationMillis,
+    total, shipping, weight, '' AS productId, '' AS productName, CAST(0 AS DECIMAL(18, 4)) AS productPrice,
+    CAST(0 AS BIGINT) AS productQuantity, returnedTimestamp AS returnTimestamp
+FROM legacy_orders
+"""

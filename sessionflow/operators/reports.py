@@ -81,3 +81,39 @@ def report_weight_series(orders: DataFrame, start: datetime, end: datetime,
     """Oldest-first order times and last-session weights in range."""
     return (in_range(orders, start, end).orderBy("timestamp", "orderId", "sessionId").limit(limit)
             .select(F.col("timestamp").alias("time"), "weight"))
+
+
+# The same results stated in SQL (DuckDB dialect). Bounds are the named report
+# window used by the registered queries.
+def _bounded(table_sql: str, start: str, end: str) -> str:
+    return (f"({table_sql}) t WHERE \"timestamp\" >= TIMESTAMPTZ '{start}' "
+            f"AND \"timestamp\" <= TIMESTAMPTZ '{end}'")
+
+
+def reports_sql(start: str, end: str, limit: int = DEFAULT_LIMIT) -> dict[str, str]:
+    """SQL of each report over the compacted tables, for the window [start, end]."""
+    from sessionflow.operators.compaction import COMPACTED_SESSIONS_SQL, REFERENCE_KEY_ORDERS_SQL
+    sessions = _bounded(COMPACTED_SESSIONS_SQL, start, end)
+    orders = _bounded(REFERENCE_KEY_ORDERS_SQL, start, end)
+    return {
+        "report_orders": f"""
+SELECT orderId, sessionId, userId, marketingChannel, "timestamp", pageViewCount, durationMillis, total, shipping,
+    weight
+FROM ({REFERENCE_KEY_ORDERS_SQL}) t ORDER BY "timestamp", orderId, sessionId LIMIT {limit}""",
+        "report_engaged_sessions": f"""
+SELECT sessionId, userId, marketingChannel, "timestamp", pageViewCount, durationMillis
+FROM {sessions} AND pageViewCount > 1 ORDER BY "timestamp" DESC, sessionId LIMIT {limit}""",
+        "report_channel_traffic": f"""
+SELECT marketingChannel AS Channel, CAST(sum(pageViewCount) AS BIGINT) AS Pageviews
+FROM {sessions} GROUP BY marketingChannel""",
+        "report_channel_share": f"""
+WITH series AS (SELECT * FROM {sessions} ORDER BY "timestamp", sessionId LIMIT {limit})
+SELECT marketingChannel, arg_max("timestamp", struct_pack(t := "timestamp", s := sessionId)) AS time,
+    arg_max(pageViewCount, struct_pack(t := "timestamp", s := sessionId)) AS pageViews
+FROM series GROUP BY marketingChannel""",
+        "report_channel_weight": f"""
+SELECT marketingChannel AS channel, avg(CAST(weight AS DOUBLE)) AS avg_weight
+FROM {orders} GROUP BY marketingChannel""",
+        "report_weight_series": f"""
+SELECT "timestamp" AS time, weight FROM {orders} ORDER BY "timestamp", orderId, sessionId LIMIT {limit}""",
+    }

@@ -188,3 +188,42 @@ __all__ = [
     "read_return_changes", "validate_return_changes", "decode_order_returns", "apply_return_changes",
     "match_order_returns", "unmatched_returns", "snapshot_envelopes", "log_envelopes", "parse_instant_us",
 ]
+
+
+# The same results stated in SQL (DuckDB dialect, tables as views by name).
+_CHANGE_CHECKS_SQL = r"""
+WITH changes AS (
+    SELECT DISTINCT ON (source.file, source.pos, source."row") *,
+        source.file AS source_file, source.pos AS source_pos, source."row" AS source_row
+    FROM return_changes
+),
+timed AS (
+    SELECT *,
+        CASE WHEN regexp_matches(after.return_timestamp,
+                '^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))$')
+             AND try_strptime(substr(after.return_timestamp, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL THEN
+            epoch_ms(try_strptime(substr(after.return_timestamp, 1, 19), '%Y-%m-%dT%H:%M:%S'))
+            + coalesce(TRY_CAST(substr(rpad(regexp_extract(after.return_timestamp, '\.(\d{1,9})', 1), 3, '0'), 1, 3)
+                                AS BIGINT), 0)
+            - (CASE WHEN regexp_extract(after.return_timestamp, '([+-])(\d{2}):(\d{2})$', 1) = '-' THEN -1 ELSE 1 END)
+              * (coalesce(TRY_CAST(regexp_extract(after.return_timestamp, '([+-])(\d{2}):(\d{2})$', 2) AS INTEGER), 0) * 60
+                 + coalesce(TRY_CAST(regexp_extract(after.return_timestamp, '([+-])(\d{2}):(\d{2})$', 3) AS INTEGER), 0))
+              * 60000
+        END AS return_ts_ms
+    FROM changes
+),
+checked AS (
+    SELECT *, CASE WHEN before IS NOT NULL THEN 'has_before' WHEN after IS NULL THEN 'no_after'
+                   WHEN after.order_id IS NULL THEN 'no_order_id' WHEN return_ts_ms IS NULL THEN 'bad_time' END AS reason
+    FROM timed
+)
+"""
+
+VALIDATED_CHANGES_SQL = _CHANGE_CHECKS_SQL + """
+SELECT source_file, source_pos, source_row, op, after.order_id AS order_id, reason IS NULL AS valid, reason
+FROM checked
+"""
+
+DECODED_RETURNS_SQL = _CHANGE_CHECKS_SQL + """
+SELECT source_file, source_pos, source_row, after.order_id AS order_id, return_ts_ms FROM checked WHERE reason IS NULL
+"""

@@ -316,3 +316,73 @@ def split_reason_counts(sessionized: DataFrame) -> DataFrame:
     return (sessionized.filter(F.col("is_session_start"))
             .groupBy(F.col("start_reason").alias("reason"))
             .agg(F.count(F.lit(1)).alias("sessions")))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect), for gaps under a day: a
+# session is (visitor, segment, day), where an event exactly at midnight that
+# continues a segment still belongs to the day before.
+# ---------------------------------------------------------------------------
+
+def _sessions_sql(gap_ms: int) -> str:
+    from sessionflow.operators.events import TIMED_MESSAGES_SQL
+    return "WITH " + TIMED_MESSAGES_SQL + f""",
+walked AS (
+    SELECT *, lag(ts_ms) OVER u AS p_ts, lag(is_order) OVER u AS p_ord,
+        lag(marketing_channel) OVER u AS p_ch, row_number() OVER u AS rn
+    FROM valid_events
+    WINDOW u AS (PARTITION BY user_id ORDER BY ts_ms, is_order, kafka_partition, kafka_offset)
+),
+segmented AS (
+    SELECT *,
+        CASE WHEN rn = 1 THEN 'first' WHEN p_ord THEN 'after_order' WHEN ts_ms - p_ts > {gap_ms} THEN 'gap'
+             WHEN NOT is_order AND marketing_channel IS DISTINCT FROM p_ch THEN 'channel' END AS seg_reason
+    FROM walked
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN seg_reason IS NOT NULL THEN 1 ELSE 0 END) OVER (PARTITION BY user_id
+        ORDER BY ts_ms, is_order, kafka_partition, kafka_offset ROWS UNBOUNDED PRECEDING) AS seg,
+        floor(ts_ms / 86400000) - CASE WHEN ts_ms % 86400000 = 0 AND seg_reason IS NULL THEN 1 ELSE 0 END AS sday
+    FROM segmented
+),
+sessioned AS (
+    SELECT *, dense_rank() OVER (PARTITION BY user_id ORDER BY seg, sday) AS session_seq FROM numbered
+),
+sessionized AS (
+    SELECT *,
+        first_value(pageview_id) OVER s AS session_id,
+        first_value(ts_ms) OVER s AS session_start_ms,
+        row_number() OVER s AS pos_in_session,
+        first_value(seg_reason) OVER s AS first_seg_reason
+    FROM sessioned
+    WINDOW s AS (PARTITION BY user_id, session_seq ORDER BY ts_ms, is_order, kafka_partition, kafka_offset)
+)
+"""
+
+
+SESSIONIZED_EVENTS_SQL = _sessions_sql(1_800_000) + """
+SELECT kafka_partition, kafka_offset, user_id, ts_ms, is_order, CAST(session_seq AS BIGINT) AS session_seq,
+    session_id, session_start_ms
+FROM sessionized
+"""
+
+SESSION_SUMMARY_SQL = _sessions_sql(1_800_000) + """
+SELECT user_id, CAST(session_seq AS BIGINT) AS session_seq, max(session_id) AS session_id,
+    min(CASE WHEN NOT is_order THEN ts_ms END) AS session_start_ms,
+    max(CASE WHEN NOT is_order THEN ts_ms END) AS session_end_ms,
+    CAST(sum(CASE WHEN NOT is_order THEN 1 ELSE 0 END) AS BIGINT) AS page_view_count,
+    max(CASE WHEN NOT is_order THEN ts_ms END) - min(CASE WHEN NOT is_order THEN ts_ms END) AS duration_millis,
+    arg_min_null(marketing_channel, CASE WHEN NOT is_order THEN pos_in_session END) AS marketing_channel,
+    arg_min_null(campaign, CASE WHEN NOT is_order THEN pos_in_session END) AS campaign,
+    arg_min_null(landing_page, CASE WHEN NOT is_order THEN pos_in_session END) AS landing_page,
+    bool_or(is_order) AS closed_by_order
+FROM sessionized
+GROUP BY user_id, session_seq
+HAVING sum(CASE WHEN NOT is_order THEN 1 ELSE 0 END) > 0
+"""
+
+SPLIT_REASONS_SQL = _sessions_sql(1_800_000) + """
+SELECT coalesce(first_seg_reason, 'midnight') AS reason, CAST(count(*) AS BIGINT) AS sessions
+FROM sessionized WHERE pos_in_session = 1
+GROUP BY 1
+"""
