@@ -12,19 +12,21 @@ ISO_INSTANT_PATTERN = (
 
 
 def _parse_instant(text: Column, digits: int, unit: int) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_INSTANT_PATTERN, i)
-
-    def num(i: int) -> Column:
-        return part(i).try_cast("int")
+    # The shape check fixes every field's position, so plain substrings read them;
+    # only the fraction has a variable length, and the zone is the last 6 characters.
+    def num(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
 
     shaped = text.rlike(ISO_INSTANT_PATTERN)
-    base = F.try_make_timestamp(
-        num(1), num(2), num(3), num(4), num(5), part(6).try_cast("decimal(8,6)"), F.lit("UTC"))
-    frac = F.coalesce(F.substring(F.rpad(part(8), digits, "0"), 1, digits).try_cast("long"), F.lit(0))
-    sign = F.when(part(10) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.coalesce(num(11), F.lit(0))
-    off_m = F.coalesce(num(12), F.lit(0))
+    base = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2),
+                                F.substring(text, 18, 2).try_cast("decimal(8,6)"), F.lit("UTC"))
+    frac_digits = F.regexp_extract(text, r"^.{19}\.(\d{1,9})", 1)
+    frac = F.coalesce(F.substring(F.rpad(frac_digits, digits, "0"), 1, digits).try_cast("long"), F.lit(0))
+    zoned = ~text.endswith("Z")
+    zone = F.substring(text, -6, 6)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_h = F.when(zoned, F.substring(zone, 2, 2).try_cast("int")).otherwise(F.lit(0))
+    off_m = F.when(zoned, F.substring(zone, 5, 2).try_cast("int")).otherwise(F.lit(0))
     offset = sign * (off_h * 60 + off_m).cast("long") * F.lit(60 * unit)
     offset_ok = (off_h <= 18) & (off_m <= 59)
     value = F.unix_seconds(base) * F.lit(unit) + frac - offset

@@ -59,9 +59,13 @@ def _normalized_products() -> Column:
     )
 
 
-def reject_reason() -> Column:
-    """The first event rule a raw row breaks, or null for a valid row."""
-    ts_ms = parse_instant_ms(F.col("createdAt"))
+def reject_reason(ts_ms: Column | None = None) -> Column:
+    """The first event rule a raw row breaks, or null for a valid row.
+
+    ``ts_ms`` is the already parsed event time, when the caller has it.
+    """
+    if ts_ms is None:
+        ts_ms = parse_instant_ms(F.col("createdAt"))
     pv, od = F.col("pageview"), F.col("order")
     products = F.col("order.products")
     products_complete = F.forall(products, lambda p: p["price"].isNotNull() & p["quantity"].isNotNull())
@@ -86,13 +90,15 @@ def reject_reason() -> Column:
 
 
 def with_reject_reason(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("reject_reason", reject_reason())
+    """Adds ``_ts_ms`` (the parsed event time, computed once) and ``reject_reason``."""
+    timed = raw.withColumn("_ts_ms", parse_instant_ms(F.col("createdAt")))
+    return timed.withColumn("reject_reason", reject_reason(F.col("_ts_ms")))
 
 
 def _to_events(checked: DataFrame) -> DataFrame:
     is_order = F.col("order").isNotNull()
     view = ~is_order
-    ts_ms = parse_instant_ms(F.col("createdAt"))
+    ts_ms = F.col("_ts_ms")
     return checked.select(
         F.col("kafka_partition").cast("int").alias("kafka_partition"),
         F.col("kafka_offset").cast("long").alias("kafka_offset"),

@@ -100,17 +100,20 @@ def sessionize(events: DataFrame, rules: SessionRules = ALL_RULES) -> DataFrame:
     ev = ev.withColumn("_copy", F.coalesce(copy_of_prev, F.lit(False))).filter(~F.col("_copy")).drop("_copy")
 
     view = ~F.col("is_order")
-    ev = (ev
-          .withColumn("_rn", F.row_number().over(w))
-          .withColumn("_reason_local", F.when(F.col("_rn") > 1, _split_reason(
-              rules, F.col("ts_ms"), F.col("is_order"), F.col("marketing_channel"),
-              F.lag("ts_ms").over(w), F.lag("is_order").over(w), F.lag("marketing_channel").over(w))))
-          .withColumn("_local_start", F.col("_reason_local").isNotNull())
-          .withColumn("_cum_views", F.sum(view.cast("long")).over(w_run))
-          .withColumn("_orders_before", F.sum(F.col("is_order").cast("long")).over(w_run)
-                      - F.col("is_order").cast("long"))
-          .withColumn("_inner_cnt", F.sum(F.col("_local_start").cast("long")).over(w_run))
-          .withColumn("_prev_view_ts", F.last(F.when(view, F.col("ts_ms")), ignorenulls=True).over(w_before)))
+    ev = ev.withColumns({
+        "_rn": F.row_number().over(w),
+        "_reason_local": F.when(F.row_number().over(w) > 1, _split_reason(
+            rules, F.col("ts_ms"), F.col("is_order"), F.col("marketing_channel"),
+            F.lag("ts_ms").over(w), F.lag("is_order").over(w), F.lag("marketing_channel").over(w))),
+    })
+    local_start = F.col("_reason_local").isNotNull()
+    ev = ev.withColumns({
+        "_local_start": local_start,
+        "_cum_views": F.sum(view.cast("long")).over(w_run),
+        "_orders_before": F.sum(F.col("is_order").cast("long")).over(w_run) - F.col("is_order").cast("long"),
+        "_inner_cnt": F.sum(local_start.cast("long")).over(w_run),
+        "_prev_view_ts": F.last(F.when(view, F.col("ts_ms")), ignorenulls=True).over(w_before),
+    })
     local_info = _start_info(
         F.col("ts_ms"), F.when(view, F.col("pageview_id")), F.col("_orders_before"),
         F.col("_cum_views") - view.cast("long"),
@@ -134,24 +137,23 @@ def sessionize(events: DataFrame, rules: SessionRules = ALL_RULES) -> DataFrame:
     is_start = F.when(is_first, F.col("_starts_first")).otherwise(F.col("_local_start"))
     reason = F.when(is_first, F.col("_first_info.reason")).otherwise(F.col("_reason_local"))
     prev_view = F.coalesce(F.col("_prev_view_ts"), F.col("_prev_view_in"))
-    out = (joined
-           .withColumn("_info", info)
-           .withColumn("is_session_start", is_start)
-           .withColumn("start_reason", F.when(is_start, reason))
-           .withColumn("session_seq", F.col("_seq_offset") + F.col("_starts_first").cast("long")
-                       + F.col("_inner_cnt"))
-           .withColumn("session_id", F.col("_info.session_id"))
-           .withColumn("session_start_ms", F.col("_info.start_ms"))
-           .withColumn("epoch", F.col("_order_offset") + F.col("_orders_before"))
-           .withColumn("session_epoch", F.col("_info.epoch"))
-           .withColumn("session_channel", F.col("_info.channel"))
-           .withColumn("session_campaign", F.col("_info.campaign"))
-           .withColumn("session_landing_page", F.col("_info.landing"))
-           .withColumn("page_view_count", F.when(view, F.col("_view_offset") + F.col("_cum_views")
-                                                 - F.col("_info.views_before")))
-           .withColumn("duration_millis", F.when(view, F.col("ts_ms") - F.col("session_start_ms")))
-           .withColumn("duration_millis_delta", F.when(view, F.when(is_start, F.lit(0).cast("long"))
-                                                       .otherwise(F.col("ts_ms") - prev_view))))
+    out = joined.withColumn("_info", info)
+    out = out.withColumns({
+        "is_session_start": is_start,
+        "start_reason": F.when(is_start, reason),
+        "session_seq": F.col("_seq_offset") + F.col("_starts_first").cast("long") + F.col("_inner_cnt"),
+        "session_id": F.col("_info.session_id"),
+        "session_start_ms": F.col("_info.start_ms"),
+        "epoch": F.col("_order_offset") + F.col("_orders_before"),
+        "session_epoch": F.col("_info.epoch"),
+        "session_channel": F.col("_info.channel"),
+        "session_campaign": F.col("_info.campaign"),
+        "session_landing_page": F.col("_info.landing"),
+        "page_view_count": F.when(view, F.col("_view_offset") + F.col("_cum_views") - F.col("_info.views_before")),
+        "duration_millis": F.when(view, F.col("ts_ms") - F.col("_info.start_ms")),
+        "duration_millis_delta": F.when(view, F.when(is_start, F.lit(0).cast("long"))
+                                        .otherwise(F.col("ts_ms") - prev_view)),
+    })
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
@@ -171,14 +173,12 @@ def _stitch_chunks(ev: DataFrame, rules: SessionRules) -> DataFrame:
     wu = Window.partitionBy("user_id").orderBy("_chunk")
     wu_before = wu.rowsBetween(Window.unboundedPreceding, -1)
     first, prev_last = F.col("_first"), F.lag("_last").over(wu)
-    s = (summary
-         .withColumn("_prev_last", prev_last)
-         .withColumn("_prev_chunk", F.lag("_chunk").over(wu))
-         .withColumn("_first_reason", F.when(F.col("_prev_last").isNull(), F.lit("first")).otherwise(
-             _split_reason(rules, first["ts_ms"], first["is_order"], first["marketing_channel"],
-                           F.col("_prev_last.ts_ms"), F.col("_prev_last.is_order"),
-                           F.col("_prev_last.marketing_channel"))))
-         .withColumn("_first_seg", F.col("_first_reason").isNotNull()))
+    s = summary.withColumns({"_prev_last": prev_last, "_prev_chunk": F.lag("_chunk").over(wu)})
+    s = s.withColumn("_first_reason", F.when(F.col("_prev_last").isNull(), F.lit("first")).otherwise(
+        _split_reason(rules, first["ts_ms"], first["is_order"], first["marketing_channel"],
+                      F.col("_prev_last.ts_ms"), F.col("_prev_last.is_order"),
+                      F.col("_prev_last.marketing_channel"))))
+    s = s.withColumn("_first_seg", F.col("_first_reason").isNotNull())
     if rules.midnight:
         right_edge = (F.col("_chunk") + 1) * F.lit(DAY_MS)
         consecutive = F.coalesce(F.col("_prev_chunk") == F.col("_chunk") - 1, F.lit(False))
@@ -186,31 +186,36 @@ def _stitch_chunks(ev: DataFrame, rules: SessionRules) -> DataFrame:
         # Does the session open at the end of this bucket reach into the next one?
         # Only a session that starts exactly at the bucket's closing midnight does.
         # Without inner starts that depends on whether the first row started one.
-        s = (s
-             .withColumn("_consecutive", consecutive)
-             .withColumn("_pass", ~has_inner & (first["ts_ms"] == right_edge))
-             .withColumn("_link_const", has_inner & (F.col("_li._last_inner.start_ms") == right_edge))
-             .withColumn("_anchored", F.col("_first_seg") | ~F.col("_consecutive")
-                         | ~F.coalesce(F.lag("_pass").over(wu), F.lit(False)))
-             .withColumn("_anchor_val", F.col("_first_seg") | ~F.col("_consecutive")
-                         | ~F.coalesce(F.lag("_link_const").over(wu), F.lit(False)))
-             .withColumn("_rnum", F.row_number().over(wu))
-             .withColumn("_run_base", F.last(F.when(F.col("_anchored"), F.col("_rnum")), ignorenulls=True)
-                         .over(wu.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("_run_val", F.last(F.when(F.col("_anchored"), F.col("_anchor_val")), ignorenulls=True)
-                         .over(wu.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("_starts_first", F.when((F.col("_rnum") - F.col("_run_base")) % 2 == 0,
+        s = s.withColumns({
+            "_consecutive": consecutive,
+            "_pass": ~has_inner & (first["ts_ms"] == right_edge),
+            "_link_const": has_inner & (F.col("_li._last_inner.start_ms") == right_edge),
+            "_rnum": F.row_number().over(wu),
+        })
+        s = s.withColumns({
+            "_anchored": F.col("_first_seg") | ~F.col("_consecutive")
+            | ~F.coalesce(F.lag("_pass").over(wu), F.lit(False)),
+            "_anchor_val": F.col("_first_seg") | ~F.col("_consecutive")
+            | ~F.coalesce(F.lag("_link_const").over(wu), F.lit(False)),
+        })
+        running = wu.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        s = s.withColumns({
+            "_run_base": F.last(F.when(F.col("_anchored"), F.col("_rnum")), ignorenulls=True).over(running),
+            "_run_val": F.last(F.when(F.col("_anchored"), F.col("_anchor_val")), ignorenulls=True).over(running),
+        })
+        s = s.withColumn("_starts_first", F.when((F.col("_rnum") - F.col("_run_base")) % 2 == 0,
                                                  F.col("_run_val")).otherwise(~F.col("_run_val")))
-             .withColumn("_first_reason", F.when(F.col("_first_seg"), F.col("_first_reason"))
-                         .when(F.col("_starts_first"), F.lit("midnight"))))
+        s = s.withColumn("_first_reason", F.when(F.col("_first_seg"), F.col("_first_reason"))
+                         .when(F.col("_starts_first"), F.lit("midnight")))
     else:
         s = s.withColumn("_starts_first", F.col("_first_seg"))
-    s = (s
-         .withColumn("_seq_offset", F.coalesce(F.sum(
-             F.col("_starts_first").cast("long") + F.col("_n_inner")).over(wu_before), F.lit(0).cast("long")))
-         .withColumn("_order_offset", F.coalesce(F.sum("_n_orders").over(wu_before), F.lit(0).cast("long")))
-         .withColumn("_view_offset", F.coalesce(F.sum("_n_views").over(wu_before), F.lit(0).cast("long")))
-         .withColumn("_prev_view_in", F.max("_last_view_ts").over(wu_before)))
+    s = s.withColumns({
+        "_seq_offset": F.coalesce(F.sum(F.col("_starts_first").cast("long") + F.col("_n_inner")).over(wu_before),
+                                  F.lit(0).cast("long")),
+        "_order_offset": F.coalesce(F.sum("_n_orders").over(wu_before), F.lit(0).cast("long")),
+        "_view_offset": F.coalesce(F.sum("_n_views").over(wu_before), F.lit(0).cast("long")),
+        "_prev_view_in": F.max("_last_view_ts").over(wu_before),
+    })
     first_view = ~first["is_order"]
     first_info = _start_info(
         first["ts_ms"], F.when(first_view, first["pageview_id"]), F.col("_order_offset"),
@@ -224,10 +229,8 @@ def _stitch_chunks(ev: DataFrame, rules: SessionRules) -> DataFrame:
         li["reason"])
     end_info = (F.when(F.col("_n_inner") > 0, inner_info)
                 .when(F.col("_starts_first"), first_info))
-    s = (s
-         .withColumn("_first_info", first_info)
-         .withColumn("_end_info", end_info)
-         .withColumn("_carry_in", F.last("_end_info", ignorenulls=True).over(wu_before)))
+    s = s.withColumns({"_first_info": first_info, "_end_info": end_info})
+    s = s.withColumn("_carry_in", F.last("_end_info", ignorenulls=True).over(wu_before))
     return s.select("user_id", "_chunk", "_starts_first", "_first_info", "_carry_in", "_seq_offset",
                     "_order_offset", "_view_offset", "_prev_view_in")
 
