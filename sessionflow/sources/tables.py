@@ -11,11 +11,25 @@ TABLES = (
     "stored_sessions", "stored_orders", "legacy_sessions", "legacy_orders",
 )
 
+# Tables whose per-row work (parsing, hashing, validation) is heavy enough to spread before it runs.
+SPREAD_TABLES = ("click_events", "click_messages")
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one landed table; column pruning and filters reach the Parquet scan.
+
+    A large landed file splits into many scan tasks on its own. When a tracker
+    table yields fewer scan tasks than the session has cores (a file written as
+    one row group), it is spread round-robin first so that event parsing does
+    not run in a single task.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if name in SPREAD_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
