@@ -15,7 +15,8 @@ from sessionflow.functions.time import utc_date
 SESSION_TABLE_COLUMNS = ["sessionId", "event_date", "userId", "marketingChannel", "campaign", "timestamp",
                          "pageViewCount", "durationMillis"]
 DEFAULT_ORDER_KEY = ("orderId", "sessionId", "productId")
-REFERENCE_ORDER_KEY = ("orderId", "sessionId")
+# The order table's own merge key: the lines of one order share it, so they merge into one row.
+MERGE_ORDER_KEY = ("orderId", "sessionId")
 ORDER_TABLE_COLUMNS = ["orderId", "sessionId", "productId", "event_date", "userId", "marketingChannel",
                        "campaign", "timestamp", "returnTimestamp", "pageViewCount", "durationMillis", "total",
                        "shipping", "weight", "productName", "productPrice", "productQuantity", "ingest_offset"]
@@ -95,4 +96,4 @@ FROM keyed WHERE rn = 1
 
 
 COMPACTED_ORDERS_SQL = compacted_orders_sql()
-REFERENCE_KEY_ORDERS_SQL = compacted_orders_sql(REFERENCE_ORDER_KEY)
+MERGE_KEY_ORDERS_SQL = compacted_orders_sql(MERGE_ORDER_KEY)

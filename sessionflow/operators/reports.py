@@ -92,14 +92,14 @@ def _bounded(table_sql: str, start: str, end: str) -> str:
 
 def reports_sql(start: str, end: str, limit: int = DEFAULT_LIMIT) -> dict[str, str]:
     """SQL of each report over the compacted tables, for the window [start, end]."""
-    from sessionflow.operators.compaction import COMPACTED_SESSIONS_SQL, REFERENCE_KEY_ORDERS_SQL
+    from sessionflow.operators.compaction import COMPACTED_SESSIONS_SQL, MERGE_KEY_ORDERS_SQL
     sessions = _bounded(COMPACTED_SESSIONS_SQL, start, end)
-    orders = _bounded(REFERENCE_KEY_ORDERS_SQL, start, end)
+    orders = _bounded(MERGE_KEY_ORDERS_SQL, start, end)
     return {
         "report_orders": f"""
 SELECT orderId, sessionId, userId, marketingChannel, "timestamp", pageViewCount, durationMillis, total, shipping,
     weight
-FROM ({REFERENCE_KEY_ORDERS_SQL}) t ORDER BY "timestamp", orderId, sessionId LIMIT {limit}""",
+FROM ({MERGE_KEY_ORDERS_SQL}) t ORDER BY "timestamp", orderId, sessionId LIMIT {limit}""",
         "report_engaged_sessions": f"""
 SELECT sessionId, userId, marketingChannel, "timestamp", pageViewCount, durationMillis
 FROM {sessions} AND pageViewCount > 1 ORDER BY "timestamp" DESC, sessionId LIMIT {limit}""",

@@ -277,12 +277,12 @@ def compact_attributed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return compaction.compact_attributed_orders(_stored_orders(spark, folder))
 
 
-def _reference_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return compaction.compact_attributed_orders(_stored_orders(spark, folder), compaction.REFERENCE_ORDER_KEY)
+def _merge_key_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return compaction.compact_attributed_orders(_stored_orders(spark, folder), compaction.MERGE_ORDER_KEY)
 
 
 def report_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_orders(_reference_orders(spark, folder))
+    return reports.report_orders(_merge_key_orders(spark, folder))
 
 
 def report_engaged_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,11 +298,11 @@ def report_channel_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_channel_weight(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_channel_weight(_reference_orders(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_channel_weight(_merge_key_orders(spark, folder), REPORT_START, REPORT_END)
 
 
 def report_weight_series(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_weight_series(_reference_orders(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_weight_series(_merge_key_orders(spark, folder), REPORT_START, REPORT_END)
 
 
 def upgrade_sessions_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tracker's own end-to-end scenario and one case per session, attribution and returns boundary.
+"""An end-to-end scenario of three views and an order, and one case per session, attribution and returns boundary.
 
 All rows are made up for the tests.
 """
@@ -54,7 +54,7 @@ def _rules(gap_ms):
     return SessionRules(gap_ms=gap_ms)
 
 
-def test_reference_scenario_three_views_and_an_order(spark):
+def test_three_views_and_an_order_end_to_end(spark):
     rows = [view(0, "2025-04-09T00:00:00Z", "ChannelA", "CampaignA", "key1", "https://mystore.com"),
             view(1, "2025-04-09T00:05:00Z", "ChannelA", "CampaignA", "key1", "https://mystore.com"),
             view(2, "2025-04-09T00:07:00Z", "ChannelA", "CampaignA", "key1", "https://mystore.com"),
