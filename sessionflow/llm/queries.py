@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, simhash
+from . import decontamination, mixing, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its SimHash fingerprint in hex and the smallest doc_id of its near-duplicate group."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words a mix of all sources by weight takes."""
+    plan = mixing.mix_plan(table(spark, folder, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "epochs", "part")
