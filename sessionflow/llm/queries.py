@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, mixing, simhash
+from . import decontamination, language_id, mixing, quality, simhash, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,19 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many of its words a mix of all sources by weight takes."""
     plan = mixing.mix_plan(table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "epochs", "part")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every embedding whose vec_id is divisible by 20."""
+    vectors = table(spark, folder, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language_id.predict_languages(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document."""
+    return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
