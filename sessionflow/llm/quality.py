@@ -20,8 +20,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def fit_pu(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, batch: int = 500,
-           rate: float = 0.05) -> np.ndarray:
+def fit_pu(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3000, batch: int = 500,
+           rate: float = 0.2) -> np.ndarray:
     """Weights (the last is the bias) that minimise the non-negative unbiased risk with logistic loss.
 
     With `prior` the share of good texts among the unlabelled, the loss on bad ones is estimated as the loss of calling

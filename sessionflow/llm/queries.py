@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_id, mixing, quality, simhash, vector_search
+from . import decontamination, language_id, line_templates, mixing, quality, simhash, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document."""
     return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(documents)
