@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text_features import add_predictions, in_training_part, ngram_profile, sample_profiles
+from .text_features import add_predictions, fit_on_sample, in_training_part, ngram_profile
 
 SAMPLE_DOCUMENTS = 6000
 UNDETERMINED = "und"
@@ -115,9 +115,10 @@ def predict_languages(documents: DataFrame, family_of: Mapping[str, str] = FAMIL
     picked = known.select("doc_id", F.col("lang").alias("label")).withColumn("turn", F.row_number().over(
         Window.partitionBy("label").orderBy(mixed, "doc_id"))).filter(F.col("turn") <= sample_documents).orderBy(
         "turn", "label").limit(sample_documents).select("doc_id", "label")
-    labels, profiles = sample_profiles(documents, picked, LETTERS)
-    if labels:
-        model = documents.sparkSession.sparkContext.broadcast(LanguageModel(labels, profiles, family_of))
+    fitted = fit_on_sample(documents, picked, lambda text: ngram_profile(text, LETTERS),
+                           lambda labels, x: LanguageModel(labels, x, family_of))
+    if fitted:
+        model = documents.sparkSession.sparkContext.broadcast(fitted)
         found = add_predictions(documents, lambda texts: model.value.predict(texts), "lang_pred string, score double")
     else:
         found = documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

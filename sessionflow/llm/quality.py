@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from operator import eq
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text_features import add_predictions, in_training_part, ngram_profile, sample_profiles
+from .text_features import add_predictions, fit_on_sample, in_training_part, ngram_profile
 
-SAMPLE_DOCUMENTS = 6000
+SAMPLE_DOCUMENTS = 3000
 THRESHOLD = 0.3
 
 # the shape of a text: capitals, small letters (also beyond ASCII) and digits as one symbol each, all else as it is
@@ -20,27 +22,32 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def fit_pu(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 3000, batch: int = 500,
-           rate: float = 0.2) -> np.ndarray:
+def quality_profile(text: str | None) -> np.ndarray:
+    """Character patterns of the text's shape, and the shares of words that repeat the last word or any before."""
+    words = (text or "").lower().split()
+    again = sum(map(eq, words, words[1:])) / max(1, len(words))
+    return np.r_[ngram_profile(text, SHAPES, 1024), again, 1 - len(set(words)) / max(1, len(words))].astype(np.float32)
+
+
+def fit_pu(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 300, rate: float = 0.2,
+           penalty: float = 1e-4) -> np.ndarray:
     """Weights (the last is the bias) that minimise the non-negative unbiased risk with logistic loss.
 
     With `prior` the share of good texts among the unlabelled, the loss on bad ones is estimated as the loss of calling
-    unlabelled texts bad, less the prior times that of calling good texts bad. It can't truly be negative; where a
-    small batch makes it so, the fit has gone too far, and the step is taken back along that part alone.
+    unlabelled texts bad, less the prior times that of calling good texts bad. It can't truly be negative; once the
+    estimate is, the fit has gone too far, and the step is taken back along that part alone.
     """
-    random = np.random.default_rng(0)
     good, unlabelled = (np.c_[x, np.ones(len(x), np.float32)] for x in (good, unlabelled))
     weights = np.zeros(good.shape[1], np.float32)
-    mean, spread = np.zeros_like(weights), np.zeros_like(weights)
+    mean, spread, middle = np.zeros_like(weights), np.zeros_like(weights), good.mean(axis=0)
     for step in range(1, steps + 1):
-        some = good[random.integers(0, len(good), batch)]
-        other = unlabelled[random.integers(0, len(unlabelled), batch)]
-        g, u = some @ weights, other @ weights
+        g, u = good @ weights, unlabelled @ weights
         bad_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, g).mean()
-        if bad_risk >= 0:  # both parts together: the good texts' share of the slope is the prior
-            slope = (sigmoid(u) @ other - prior * np.ones_like(g) @ some) / batch
+        slope = sigmoid(u) @ unlabelled / len(u)
+        if bad_risk >= 0:  # the slopes of both losses on good texts add up to their mean
+            slope = slope - prior * middle + penalty * weights
         else:
-            slope = (prior * sigmoid(g) @ some - sigmoid(u) @ other) / batch
+            slope = prior * sigmoid(g) @ good / len(g) - slope
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope ** 2
         change = (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
         weights = (weights - rate * (1 - step / (steps + 1)) * change).astype(np.float32)
@@ -54,7 +61,7 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     are rare, so the ratio of the two sets' shares above it comes near the prior. The score is chosen where that ratio
     plus its sampling error is smallest.
     """
-    weights = fit_pu(good[::2], unlabelled[::2], 0.5, steps=500)
+    weights = fit_pu(good[::2], unlabelled[::2], 0.5, steps=150)
     g, u = (np.sort(x[1::2] @ weights[:-1]) for x in (good, unlabelled))
     if not len(g) or not len(u):
         return 0.5
@@ -65,13 +72,23 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(above_u[best] / above_g[best], 0.01, 0.99))
 
 
+def fit_quality(trusted: list[bool], profiles: np.ndarray) -> np.ndarray | None:
+    """Weights from trusted and unlabelled profiles; None if there are none of either."""
+    trusted = np.array(trusted, bool)
+    if trusted.all() or not trusted.any():
+        return None
+    random = np.random.default_rng(0)
+    good, other = (random.permutation(profiles[x]) for x in (trusted, ~trusted))
+    return fit_pu(good, other, estimate_prior(good, other))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Per input row: doc_id, held_out, score (0 to 1, higher is better) and predicted (1 from a score of 0.3 on).
 
     Trusted good documents are those that `labels` gives quality 1; unlabelled ones have no label. Only documents that
     aren't held out are learned from, at most `sample_documents` of either kind, picked by a hash of their id. Scores
     depend on the whole text alone. Null and empty texts are scored like a text without any character pattern. Without
-    any trusted document nothing can be learned, and all documents score 1.
+    trusted or without unlabelled documents nothing can be learned, and all documents score 1.
     """
     rated = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     ids = documents.select("doc_id").filter(in_training_part(F.col("doc_id"))).join(rated, "doc_id", "left_outer")
@@ -80,15 +97,10 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int
             "doc_id", F.lit(label).alias("label"))
     marked = F.col("quality").isNotNull()
     picked = pick(ids.filter(F.col("quality") == 1), True).unionByName(pick(ids.filter(~marked), False)).distinct()
-    known, profiles = sample_profiles(documents, picked, SHAPES)
-    trusted = np.array(known, bool)
-    if trusted.any() and not trusted.all():
-        random = np.random.default_rng(0)
-        good, other = (random.permutation(profiles[x]) for x in (trusted, ~trusted))
-        weights = fit_pu(good, other, estimate_prior(good, other))
-
+    weights = fit_on_sample(documents, picked, quality_profile, fit_quality)
+    if weights is not None:
         def predict(texts):
-            return [[float(sigmoid(ngram_profile(t, SHAPES) @ weights[:-1] + weights[-1])) for t in texts]]
+            return [[float(sigmoid(quality_profile(t) @ weights[:-1] + weights[-1])) for t in texts]]
         found = add_predictions(documents, predict, "score double")
     else:
         found = documents.select("doc_id", F.lit(1.0).alias("score"))

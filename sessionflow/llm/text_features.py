@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,20 +29,28 @@ def ngram_profile(text: str | None, table: bytes, size: int = SIZE) -> np.ndarra
     return (profile / max(1e-9, np.linalg.norm(profile))).astype(np.float32)
 
 
-def sample_profiles(documents: DataFrame, picked: DataFrame, table: bytes, size: int = SIZE) -> tuple[list, np.ndarray]:
-    """Profiles of the picked documents, on the driver. `picked` has doc_id and label, and a bounded number of rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def fit_on_sample(documents: DataFrame, picked: DataFrame, profile: Callable[[str | None], np.ndarray],
+                  fit: Callable[[list, np.ndarray], object]) -> object:
+    """Fit a model to the profiles of the picked documents; None if there are none.
+
+    `picked` has doc_id and label, and a bounded number of rows. One task fits the model, so only the model comes back.
+    """
+    def profiles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            profiles = [ngram_profile(t.as_py(), table, size).tobytes() for t in b.column("text")]
+            profiles = [profile(t.as_py()).astype(np.float32).tobytes() for t in b.column("text")]
             yield pa.RecordBatch.from_arrays([b.column("label"), pa.array(profiles, pa.binary())],
                                              names=["label", "profile"])
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(((r["label"], r["profile"]) for b in batches for r in b.to_pylist()))
+        if rows:
+            profiles = np.frombuffer(b"".join(p for _, p in rows), np.float32).reshape(len(rows), -1)
+            model = pickle.dumps(fit([label for label, _ in rows], profiles))
+            yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], names=["model"])
     label = picked.schema["label"].dataType.simpleString()
-    rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text").mapInArrow(
-        run, f"label {label}, profile binary").toArrow()
-    profiles = np.frombuffer(b"".join(rows.column("profile").to_pylist()), np.float32).reshape(-1, size)
-    labels = rows.column("label").to_pylist()
-    order = sorted(range(len(labels)), key=lambda i: (str(labels[i]), profiles[i].tobytes()))
-    return [labels[i] for i in order], profiles[order]
+    models = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text").mapInArrow(
+        profiles_of, f"label {label}, profile binary").repartition(1).mapInArrow(fitted, "model binary").collect()
+    return pickle.loads(models[0].model) if models else None
 
 
 def in_training_part(doc_id: Column) -> Column:
