@@ -15,7 +15,8 @@ FIELD = "<*>"
 
 def masked(line: Column) -> Column:
     """The line with every token that holds a digit replaced, as numbers, dates and ids vary between copies."""
-    return F.regexp_replace(F.trim(line), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)
+    line = F.trim(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)).otherwise(line)
 
 
 def leaf_of(line: Column, leading_tokens: int) -> Column:
@@ -57,7 +58,7 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, le
     """
     lines = documents.filter(F.col("doc_id").isNotNull()).select(
         "doc_id", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", masked(F.col("line")).alias("line"))
-    lines = lines.filter(F.translate("line", FIELD + " ", "") != "").withColumn(
+    lines = lines.filter(F.col("line").rlike("[^<*> ]")).withColumn(
         "leaf", leaf_of(F.col("line"), leading_tokens))
     leaves = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents).select("leaf").checkpoint()
     if leaves.count() <= BROADCAST_ROWS:
