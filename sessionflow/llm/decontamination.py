@@ -193,6 +193,7 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The documents with every benchmark passage cut out of the text; all other text stays as it is."""
-    found = find_leaks(documents, benchmark, **settings)
-    return found.withColumn("text", without_spans(F.col("text"), F.col("leaks.char_spans"))).select(
-        *documents.columns)
+    own = {"leaks": "_leaks"} if "leaks" in documents.columns else {}
+    found = find_leaks(documents.withColumnsRenamed(own), benchmark, **settings)
+    found = found.withColumn("text", without_spans(F.col("text"), F.col("leaks.char_spans"))).drop("leaks")
+    return found.withColumnsRenamed({new: old for old, new in own.items()})
