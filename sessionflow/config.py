@@ -12,7 +12,7 @@ import uuid
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DAY_MS = 86_400_000
 MINUTE_MS = 60_000
@@ -46,7 +46,6 @@ class JobSettings:
     seed: str = DEFAULT_SEED
     on_error: str = "fail"
     watermark_delay_ms: int = DEFAULT_GAP_MS
-    returns_enabled: bool = False
     extra: dict = field(default_factory=dict)
 
     def validated(self) -> "JobSettings":
@@ -69,12 +68,11 @@ class JobSettings:
         return replace(self, **changes).validated()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables, sinks and stream checkpoints.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder that the cluster names in spark.checkpoint.dir.
 
-    It lives under the shared folder the cluster names in spark.checkpoint.dir.
     Only a local session without that setting gets a temporary folder of its own,
-    which is then also registered as the checkpoint folder.
+    which is then registered as the checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
@@ -83,6 +81,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="sessionflow-")
         spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, store it in the checkpoint folder, and read it from there from now on."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder below the checkpoint folder for one run's tables, sinks and stream checkpoints."""
+    base = checkpoint_folder(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = os.path.join(base, "sessionflow", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -11,12 +11,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sessionflow.functions.time import utc_date_of_ms
 
 NO_CHANNEL = "(none)"
-MAX_MARKOV_STATES = 10_000
+# Prefix that tells the channels of a path from its start and ends.
+CHANNEL = "channel:"
 
 
 def channel_daily_summary(summary: DataFrame, attributed: DataFrame) -> DataFrame:
@@ -102,13 +102,13 @@ def product_revenue_by_channel(lines: DataFrame) -> DataFrame:
                       F.col("orders").cast("long"))
 
 
-def distinct_visitor_sketches(summary: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_visitor_sketches(summary: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Mergeable HyperLogLog sketches of visitors per UTC day and channel."""
     return summary.groupBy(utc_date_of_ms(F.col("session_start_ms")).alias("event_date"),
                            "marketing_channel").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
 
 
-def approx_distinct_visitors(summary: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_visitors(summary: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct visitors per day and channel; sketches merge with ``hll_union_agg``."""
     return (distinct_visitor_sketches(summary, lg_config_k)
             .select("event_date", "marketing_channel",
@@ -159,7 +159,7 @@ def channel_path_transitions(summary: DataFrame, order_epochs: DataFrame) -> Dat
     sessions is spread over many tasks.
     """
     s = summary.select("user_id", "session_seq", F.col("session_epoch").alias("epoch"),
-                       F.coalesce(F.col("marketing_channel"), F.lit(NO_CHANNEL)).alias("state"))
+                       F.concat(F.lit(CHANNEL), F.coalesce(F.col("marketing_channel"), F.lit(NO_CHANNEL))).alias("state"))
     prev = s.select("user_id", (F.col("session_seq") + 1).alias("session_seq"), "epoch",
                     F.col("state").alias("from_state"))
     steps = (s.join(prev, ["user_id", "session_seq", "epoch"], "left")
@@ -171,48 +171,41 @@ def channel_path_transitions(summary: DataFrame, order_epochs: DataFrame) -> Dat
     return steps.unionByName(exits).groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _conversion_probability(states: list[str], counts: dict, removed: str | None) -> float:
-    """Probability of reaching 'conv' from 'start'; a removed state sends everything to 'null'."""
-    idx = {s: i for i, s in enumerate(states)}
-    n = len(states)
-    out_total = np.zeros(n)
-    q = np.zeros((n, n))
-    r = np.zeros(n)
-    for (src, dst), c in counts.items():
-        i = idx[src]
-        out_total[i] += c
-        if dst == "conv":
-            r[i] += c
-        elif dst in idx:
-            q[i, idx[dst]] += c
-    safe = np.where(out_total > 0, out_total, 1.0)
-    q = q / safe[:, None]
-    r = r / safe
-    if removed is not None:
-        q[idx[removed], :] = 0.0
-        r[idx[removed]] = 0.0
-    x = np.linalg.lstsq(np.eye(n) - q, r, rcond=None)[0]
-    return float(x[idx["start"]])
+def removal_effects(counts: dict[tuple[str, str], int]) -> dict[str, float]:
+    """Per channel state: the share of conversions lost if every path into it ended there.
+
+    With N the inverse of I - Q, N[a, c] / N[c, c] is the chance to get from a to c at all. What is lost without c is
+    that chance from the start, times the chance to convert from c, so one inverse answers for all channels.
+    """
+    states = sorted({s for pair in counts for s in pair} - {"start", "conv", "null"})
+    index = {s: i for i, s in enumerate(["start", *states])}
+    moves, converts = np.zeros((len(index),) * 2), np.zeros(len(index))
+    total = np.zeros(len(index))
+    for (source, target), n in counts.items():
+        total[index[source]] += n
+        if target == "conv":
+            converts[index[source]] += n
+        elif target in index:
+            moves[index[source], index[target]] += n
+    total = np.maximum(total, 1)
+    visits = np.linalg.inv(np.eye(len(index)) - moves / total[:, None])
+    chance = visits @ (converts / total)
+    lost = visits[0] / np.diag(visits) * chance
+    return {s: float(lost[i] / chance[0]) if chance[0] > 0 else 0.0 for s, i in index.items() if s != "start"}
 
 
 def markov_channel_attribution(spark: SparkSession, transitions: DataFrame) -> DataFrame:
-    """Removal effect of each channel in a first-order chain, and the orders it is credited with."""
-    rows = transitions.collect()
-    counts = {(r.from_state, r.to_state): int(r.n) for r in rows}
-    channels = sorted({s for pair in counts for s in pair} - {"start", "conv", "null"})
-    if len(channels) > MAX_MARKOV_STATES:
-        raise ValueError(f"{len(channels)} channel states exceed the limit of {MAX_MARKOV_STATES}")
-    states = ["start"] + channels
-    schema = T.StructType([T.StructField("channel", T.StringType()),
-                           T.StructField("removal_effect", T.DoubleType()),
-                           T.StructField("credited_orders", T.DoubleType())])
-    conversions = sum(c for (src, dst), c in counts.items() if dst == "conv")
-    base = _conversion_probability(states, counts, None) if channels else 0.0
-    effects = {c: (1.0 - _conversion_probability(states, counts, c) / base) if base > 0 else 0.0
-               for c in channels}
+    """Removal effect of each channel in a first-order chain, and the orders it is credited with.
+
+    The driver holds the transition counts between distinct channels, as a square matrix.
+    """
+    counts = {(r.from_state, r.to_state): int(r.n) for r in transitions.collect()}
+    conversions = sum(n for (_, target), n in counts.items() if target == "conv")
+    effects = removal_effects(counts)
     total = sum(effects.values())
-    out = [(c, effects[c], conversions * effects[c] / total if total > 0 else 0.0) for c in channels]
-    return spark.createDataFrame(out, schema)
+    return spark.createDataFrame(
+        [(s.removeprefix(CHANNEL), e, conversions * e / total if total > 0 else 0.0) for s, e in effects.items()],
+        "channel string, removal_effect double, credited_orders double")
 
 
 # ---------------------------------------------------------------------------

@@ -11,7 +11,9 @@ aggregation map-side) and never builds the session list at all; only
 
 from __future__ import annotations
 
+from http.client import HTTPConnection, HTTPSConnection
 from typing import Callable, Iterable, Iterator, Protocol
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -254,15 +256,18 @@ Transport = Callable[[str, bytes, float, float], tuple[int, bytes]]
 
 def http_transport(url: str, body: bytes, connect_timeout: float, read_timeout: float) -> tuple[int, bytes]:
     """POST ``body`` as JSON; return the status and the reply body."""
-    import urllib.error
-    import urllib.request
-    req = urllib.request.Request(url, data=body, method="POST",
-                                 headers={"Content-Type": "application/json"})
+    parts = urlsplit(url)
+    kind = HTTPSConnection if parts.scheme == "https" else HTTPConnection
+    connection = kind(parts.netloc, timeout=connect_timeout)
     try:
-        with urllib.request.urlopen(req, timeout=max(connect_timeout, read_timeout)) as resp:
-            return resp.status, resp.read()
-    except urllib.error.HTTPError as err:
-        return err.code, err.read() or b""
+        connection.connect()
+        connection.sock.settimeout(read_timeout)
+        connection.request("POST", parts._replace(scheme="", netloc="").geturl() or "/", body,
+                           {"Content-Type": "application/json"})
+        reply = connection.getresponse()
+        return reply.status, reply.read()
+    finally:
+        connection.close()
 
 
 def attribution_request(orders: DataFrame) -> DataFrame:

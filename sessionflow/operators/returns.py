@@ -79,10 +79,11 @@ def change_reject_reason() -> Column:
             .when(parse_instant_ms(F.col("after.return_timestamp")).isNull(), F.lit("bad_time")))
 
 
-def validate_return_changes(changes: DataFrame, on_error: str = "quarantine") -> DataFrame:
+def validate_return_changes(changes: DataFrame, on_error: str = "fail") -> DataFrame:
     """Label each distinct envelope valid or not, with the first reason it is rejected.
 
-    ``on_error='fail'`` stops the job on the first rejected envelope instead.
+    By default the first rejected envelope stops the job. With
+    ``on_error='quarantine'`` rejects stay in the result, for the caller to store.
     """
     checked = distinct_changes(changes).withColumn("reason", change_reject_reason())
     if on_error == "fail":

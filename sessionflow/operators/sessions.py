@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.config import DAY_MS, DEFAULT_GAP_MS
+from sessionflow.config import DAY_MS, DEFAULT_GAP_MS, checkpointed
 
 WALK_ORDER = ["ts_ms", "is_order", "kafka_partition", "kafka_offset"]
 
@@ -83,7 +83,8 @@ def sessionize(events: DataFrame, rules: SessionRules = ALL_RULES) -> DataFrame:
     ``session_campaign`` and ``session_landing_page``, and the snapshot metrics
     ``page_view_count`` (views of the session so far), ``duration_millis`` and
     ``duration_millis_delta``. Copies of one message (same partition and
-    offset) are dropped.
+    offset) are dropped. The events are parsed and shuffled here, once, and kept
+    in the checkpoint folder.
     """
     ev = events
     if not rules.order_close:
@@ -122,6 +123,8 @@ def sessionize(events: DataFrame, rules: SessionRules = ALL_RULES) -> DataFrame:
     ev = ev.withColumn("_last_inner", F.last(F.when(F.col("_local_start"), local_info), ignorenulls=True)
                        .over(w_run))
 
+    # The buckets are read twice from here on: for their summary, and to be joined with it.
+    ev = checkpointed(ev)
     chunks = _stitch_chunks(ev, rules)
 
     joined = ev.join(chunks, ["user_id", "_chunk"], "inner")

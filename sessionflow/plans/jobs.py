@@ -88,25 +88,15 @@ def session_table_rows(deltas: DataFrame) -> DataFrame:
                       F.col("page_view_count").cast("long"), F.col("duration_millis").cast("long"))
 
 
-def _context_pipeline(spark: SparkSession, raw: DataFrame, changes: DataFrame | None, settings: JobSettings,
-                      dates: DateRange | None, context_ms: int) -> BatchPipeline:
-    """A pipeline over the events of ``dates`` plus enough earlier days to decide their sessions."""
-    window = None if dates is None else (dates.start_ms() - context_ms, dates.end_ms())
-    pipe = BatchPipeline(spark, raw=raw, changes=changes, settings=settings, on_error="drop",
-                         event_window_ms=window)
-    return pipe
-
-
 def session_backfill(spark: SparkSession, raw: DataFrame, out_dir: str, settings: JobSettings = JobSettings(),
                      dates: DateRange | None = None) -> dict[str, str]:
     """Rebuild sessions_raw and sessions for ``dates`` (all days by default) from archived events.
 
-    With a gap under a day, two days of earlier events decide every session of
-    the range; longer gaps read ``gap + 2 days``. Invalid events go to a
-    quarantine table.
+    A session may go on from any earlier day, so all events up to the end of the
+    range are walked; only the days of the range are written. Invalid events go
+    to a quarantine table.
     """
-    context = 2 * DAY_MS if settings.gap_ms < DAY_MS else settings.gap_ms + 2 * DAY_MS
-    pipe = _context_pipeline(spark, raw, None, settings, dates, context)
+    pipe = BatchPipeline(spark, raw=raw, settings=settings, until_ms=None if dates is None else dates.end_ms())
     deltas = session_deltas(pipe.sessionized)
     if dates is not None:
         deltas = deltas.filter(utc_date_of_ms(F.col("ts_ms")).between(F.lit(dates.start), F.lit(dates.end)))
@@ -150,11 +140,10 @@ def attribution_backfill(spark: SparkSession, raw: DataFrame, changes: DataFrame
                          settings: JobSettings = JobSettings(), dates: DateRange | None = None) -> dict[str, str]:
     """Rebuild orders_attributed, returns applied, for ``dates`` (all days by default).
 
-    A day's orders need the lookback of earlier sessions plus two days for the
-    session rules; returns may arrive up to the retention after the range.
+    Sessions before the range, and later returns and repeats of an order, decide
+    its lines, so all events are read; only the days of the range are written.
     """
-    context = settings.lookback_ms + 2 * DAY_MS
-    pipe = _context_pipeline(spark, raw, changes, settings, dates, context)
+    pipe = BatchPipeline(spark, raw=raw, changes=changes, settings=settings)
     rows = attributed_table_rows(pipe.changelog)
     if dates is not None:
         rows = rows.filter(F.col("event_date").between(F.lit(dates.start), F.lit(dates.end)))
@@ -164,7 +153,7 @@ def attribution_backfill(spark: SparkSession, raw: DataFrame, changes: DataFrame
              "unmatched_returns": os.path.join(out_dir, "unmatched_returns")}
     write_daily_table(rows, paths[ORDERS_ATTRIBUTED])
     quarantine_bad_events(raw).write.mode("overwrite").parquet(paths["quarantine_events"])
-    (ret.validate_return_changes(changes).filter(~F.col("valid"))
+    (ret.validate_return_changes(changes, on_error="quarantine").filter(~F.col("valid"))
      .write.mode("overwrite").parquet(paths["quarantine_changes"]))
     pipe.unmatched.write.mode("overwrite").parquet(paths["unmatched_returns"])
     return paths
@@ -175,7 +164,7 @@ def returns_table_sync(snapshot: DataFrame, changes: DataFrame, out_dir: str) ->
     paths = {"order_returns": os.path.join(out_dir, "order_returns"),
              "rejected": os.path.join(out_dir, "rejected_return_changes")}
     ret.apply_return_changes(snapshot, changes).write.mode("overwrite").parquet(paths["order_returns"])
-    (ret.validate_return_changes(changes).filter(~F.col("valid"))
+    (ret.validate_return_changes(changes, on_error="quarantine").filter(~F.col("valid"))
      .write.mode("overwrite").parquet(paths["rejected"]))
     return paths
 

@@ -1,7 +1,8 @@
 """The batch dataflow, built once per run: events, sessions, attribution and returns.
 
-Each property is a lazily built DataFrame; nothing runs until a job writes or
-collects. Event copies are not removed up front: the sessionizer drops them
+Each property is built when it is first used. The events in their day buckets,
+the session summary and the attributed orders, which later stages share, are
+computed once and kept in the checkpoint folder. Event copies are not removed up front: the sessionizer drops them
 inside its own shuffle, which saves a full exchange of the event table.
 """
 
@@ -13,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.config import JobSettings
+from sessionflow.config import JobSettings, checkpointed
 from sessionflow.operators import attribution as attr
 from sessionflow.operators import returns as ret
 from sessionflow.operators.events import normalize_events
@@ -31,7 +32,7 @@ class BatchPipeline:
     raw: DataFrame | None = None
     changes: DataFrame | None = None
     on_error: str = "drop"
-    event_window_ms: tuple[int, int] | None = None
+    until_ms: int | None = None
 
     @cached_property
     def raw_events(self) -> DataFrame:
@@ -45,9 +46,8 @@ class BatchPipeline:
     def events(self) -> DataFrame:
         mode = "fail" if self.on_error == "fail" else "drop"
         events = normalize_events(self.raw_events, on_error=mode, dedupe=False)
-        if self.event_window_ms is not None:
-            lo, hi = self.event_window_ms
-            events = events.filter((F.col("ts_ms") > F.lit(lo)) & (F.col("ts_ms") <= F.lit(hi)))
+        if self.until_ms is not None:
+            events = events.filter(F.col("ts_ms") <= self.until_ms)
         return events
 
     @property
@@ -60,7 +60,7 @@ class BatchPipeline:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return session_summary(self.sessionized)
+        return checkpointed(session_summary(self.sessionized))
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -72,7 +72,7 @@ class BatchPipeline:
 
     @cached_property
     def attributed(self) -> DataFrame:
-        return attr.last_touch_attribution(self.pairs, self.settings.seed)
+        return checkpointed(attr.last_touch_attribution(self.pairs, self.settings.seed))
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -8,9 +8,9 @@ session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.config import DAY_MS, JobSettings, work_dir
@@ -26,6 +26,9 @@ from sessionflow.sources.tables import read_table
 REPORT_START = datetime(2025, 3, 8, tzinfo=timezone.utc)
 REPORT_END = datetime(2025, 3, 21, 23, 59, 59, 999000, tzinfo=timezone.utc)
 
+# The week that the named range backfill rebuilds.
+REBUILT_WEEK = jobs.DateRange(date(2025, 3, 10), date(2025, 3, 16))
+
 # Gap used by the named long-gap sessionization.
 LONG_GAP_MS = DAY_MS
 
@@ -34,6 +37,16 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "click_events")
 
 
+def _stored(table: DataFrame, name: str, rejected: Column | None = None) -> DataFrame:
+    """Write a table to a folder of its own and read it back; rejected rows also go to a quarantine table."""
+    path = work_dir(table.sparkSession, name)
+    table.write.parquet(f"{path}/table")
+    stored = table.sparkSession.read.parquet(f"{path}/table")
+    if rejected is not None:
+        stored.filter(rejected).write.parquet(f"{path}/quarantine")
+    return stored
+
+
 def _pipe(spark: SparkSession, folder: str, **settings) -> BatchPipeline:
     return BatchPipeline(spark, folder, JobSettings(**settings).validated())
 
@@ -65,7 +78,8 @@ def normalize_order_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
-    return events.quarantine_bad_events(_raw(spark, folder))
+    """The rejected messages, as stored in a quarantine table."""
+    return _stored(events.quarantine_bad_events(_raw(spark, folder)), "quarantine_events")
 
 
 def dedupe_redelivered_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +154,9 @@ def session_cumulative_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_order_markers(spark: SparkSession, folder: str) -> DataFrame:
-    return sess.split_order_markers(_pipe(spark, folder).events)
+    """One marker per order message, however often the message was delivered."""
+    markers = sess.split_order_markers(_pipe(spark, folder).events)
+    return markers.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def split_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +243,9 @@ def read_return_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_return_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return ret.validate_return_changes(_changes(spark, folder))
+    """Every change with its verdict; the rejected ones are also stored in a quarantine table."""
+    checked = ret.validate_return_changes(_changes(spark, folder), on_error="quarantine")
+    return _stored(checked, "validated_changes", ~F.col("valid"))
 
 
 def decode_order_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,13 +253,15 @@ def decode_order_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_return_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return ret.apply_return_changes(read_table(spark, folder, "order_returns"), _changes(spark, folder))
+    """The returns table after all changes, written as a new snapshot."""
+    return _stored(ret.apply_return_changes(
+        read_table(spark, folder, "order_returns"), _changes(spark, folder)), "order_returns")
 
 
 def match_order_returns(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["kafka_partition", "kafka_offset", "order_id", "session_id", "user_id", "marketing_channel",
-            "campaign", "ts_ms", "return_ts_ms", "page_view_count", "duration_millis", "total", "shipping",
-            "weight"]
+            "campaign", "ts_ms", "page_view_count", "duration_millis", "total", "shipping", "weight",
+            "return_ts_ms"]
     return _pipe(spark, folder).matched.select(*cols)
 
 
@@ -269,12 +289,23 @@ def _stored_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_orders")
 
 
-def compact_session_deltas(spark: SparkSession, folder: str) -> DataFrame:
+def _compacted_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return compaction.compact_session_deltas(_stored_sessions(spark, folder))
 
 
+def _daily(table: DataFrame, name: str) -> DataFrame:
+    """Write a table by day and read it back with its columns in order."""
+    path = work_dir(table.sparkSession, name)
+    sinks.write_daily_table(table, path)
+    return sinks.read_daily_table(table.sparkSession, path).select(*table.columns)
+
+
+def compact_session_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    return _daily(_compacted_sessions(spark, folder), "sessions")
+
+
 def compact_attributed_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return compaction.compact_attributed_orders(_stored_orders(spark, folder))
+    return _daily(compaction.compact_attributed_orders(_stored_orders(spark, folder)), "orders_attributed")
 
 
 def _merge_key_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,15 +317,15 @@ def report_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_engaged_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_engaged_sessions(compact_session_deltas(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_engaged_sessions(_compacted_sessions(spark, folder), REPORT_START, REPORT_END)
 
 
 def report_channel_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_channel_traffic(compact_session_deltas(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_channel_traffic(_compacted_sessions(spark, folder), REPORT_START, REPORT_END)
 
 
 def report_channel_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_channel_share(compact_session_deltas(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_channel_share(_compacted_sessions(spark, folder), REPORT_START, REPORT_END)
 
 
 def report_channel_weight(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,6 +373,15 @@ def session_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
         "duration_millis")
 
 
+def session_backfill_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily session table rebuilt for one week only."""
+    out = work_dir(spark, "session_backfill_range")
+    paths = jobs.session_backfill(spark, _raw(spark, folder), out, dates=REBUILT_WEEK)
+    return spark.read.parquet(paths[jobs.SESSIONS]).select(
+        "session_id", "event_date", "user_id", "marketing_channel", "campaign", "timestamp", "page_view_count",
+        "duration_millis")
+
+
 def attribution_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "attribution_backfill")
     paths = jobs.attribution_backfill(spark, _raw(spark, folder), _changes(spark, folder), out)

@@ -29,14 +29,24 @@ TAGGED = "visitor_output"
 QUARANTINE = "quarantine"
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Choose the RocksDB state store, without which the stateful processors can't start."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def delay_text(ms: int) -> str:
     return f"{int(ms)} milliseconds"
 
 
 def message_events(messages: DataFrame, settings: JobSettings) -> DataFrame:
-    """Decoded, valid events with a watermark on their event time."""
+    """Decoded, valid events with a watermark on their event time.
+
+    Messages that break an event rule stop the job if ``settings.on_error`` is 'fail', and are left to the quarantine
+    otherwise. Unreadable messages are always left to it.
+    """
     decoded = decode_clickstream(messages).filter(F.col("decode_error").isNull()).drop("decode_error")
-    events = normalize_events(decoded, on_error="drop", dedupe=False)
+    events = normalize_events(decoded, on_error="fail" if settings.on_error == "fail" else "drop", dedupe=False)
     return events.withWatermark("event_time", delay_text(settings.watermark_delay_ms))
 
 
@@ -87,6 +97,7 @@ def start_visitor_job(spark: SparkSession, events: DataFrame, out_dir: str, sett
     per batch id.
     """
     settings.validated()
+    keep_state_on_disk(spark)
     tagged = sessionize_stream(events, settings, ordered)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -123,6 +134,7 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
 def start_return_match_job(spark: SparkSession, attributed: DataFrame, changes: DataFrame, out_dir: str,
                            settings: JobSettings, available_now: bool = True) -> StreamingQuery:
     """Match a stream of attributed orders with the decoded returns stream; write judged returns per batch."""
+    keep_state_on_disk(spark)
     returns = ret.decode_order_returns(changes)
     entries = sret.match_entries(attributed, returns)
     judged = sret.match_returns_stream(entries, settings.order_retention_ms, delay_text(settings.watermark_delay_ms))

@@ -1,24 +1,30 @@
-"""Plan checks: the batch path stays in the JVM, and the sessionizer shuffles events once per input read."""
+"""What Spark plans for the sessionizer: one pruned scan, one shuffle of the events by visitor and day bucket."""
 
-import os
+import pytest
 
-from sessionflow.plans import queries as q
+from sessionflow.operators import sessions
+from sessionflow.plans import queries
 
 
-def _plan(df):
+def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_batch_path_has_no_python(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    for fn in (q.sessionize, q.session_summary, q.last_touch_attribution, q.order_changelog,
-               q.report_channel_traffic, q.compact_session_deltas):
-        plan = _plan(fn(spark, folder))
-        assert "EvalPython" not in plan and "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
-
-
-def test_sessionize_reads_only_needed_columns_and_shuffles_by_visitor_day(spark, data_root):
-    plan = _plan(q.sessionize(spark, os.path.join(data_root, "sf0.001")))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert scans and all("broker_ts" not in s and "trackedBy" not in s for s in scans)
-    assert "hashpartitioning(user_id" in plan and "_chunk" in plan
+@pytest.mark.parametrize("query", ["sessionize", "order_changelog", "channel_daily_summary"])
+def test_events_are_scanned_and_sessionized_once(spark, sf_small, monkeypatch, query):
+    stored = []
+    keep = sessions.checkpointed
+
+    def watched(df):
+        stored.append(plan_of(df))
+        return keep(df)
+
+    monkeypatch.setattr(sessions, "checkpointed", watched)
+    result = getattr(queries, query)(spark, sf_small)
+    assert len(stored) == 1
+    scans = [line for line in stored[0].splitlines() if "FileScan" in line and "click_events" in line]
+    assert len(scans) == 1 and "broker_ts" not in scans[0] and "trackedBy" not in scans[0]
+    exchanges = [line for line in stored[0].splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(exchanges) == 1 and "user_id" in exchanges[0] and "_chunk" in exchanges[0]
+    assert "click_events" not in plan_of(result)
+    assert not any(word in stored[0] + plan_of(result) for word in ("Python", "Pandas", "Arrow"))

@@ -1,6 +1,6 @@
-"""An end-to-end scenario of three views and an order, and one case per session, attribution and returns boundary.
+"""A whole visit from first view to order lines, and one case per session, attribution and returns boundary.
 
-All rows are made up for the tests.
+The visitors, orders and amounts are invented for these tests.
 """
 
 from datetime import datetime, timezone
@@ -54,27 +54,26 @@ def _rules(gap_ms):
     return SessionRules(gap_ms=gap_ms)
 
 
-def test_three_views_and_an_order_end_to_end(spark):
-    rows = [view(0, "2025-04-09T00:00:00Z", "ChannelA", "CampaignA", "key1", "https://mystore.com"),
-            view(1, "2025-04-09T00:05:00Z", "ChannelA", "CampaignA", "key1", "https://mystore.com"),
-            view(2, "2025-04-09T00:07:00Z", "ChannelA", "CampaignA", "key1", "https://mystore.com"),
-            order(3, "2025-04-09T01:00:00Z", "order1", key="key1")]
-    for r in rows[:3]:
-        r["pageview"]["uid"] = "user1"
+def test_a_visit_from_newsletter_to_order(spark):
+    site = "https://lamps.example/desk"
+    rows = [view(10, "2025-03-12T18:40:10Z", "newsletter", "spring", "ines", site),
+            view(11, "2025-03-12T18:41:00Z", "newsletter", None, "ines", site + "/7"),
+            view(12, "2025-03-12T18:52:30Z", "newsletter", None, "ines", site + "/9"),
+            view(13, "2025-03-12T18:52:31Z", "newsletter", None, "ines", "https://lamps.example/cart"),
+            order(14, "2025-03-12T18:58:00Z", "L-77", products=2, key="ines", total=459_900, shipping=39_900)]
     s = sessionize(events(spark, rows))
-    deltas = sorted((r.ts_ms, r.duration_millis, r.session_id, r.campaign) for r in session_deltas(s).collect())
-    assert [d[1] for d in deltas] == [0, 300_000, 120_000]
-    assert {d[2] for d in deltas} == {"078d82c0-0c67-34b1-ab1b-09a62fc233b9"}
-    assert {d[3] for d in deltas} == {"CampaignA"}
+    deltas = sorted((r.kafka_offset, r.duration_millis, r.campaign) for r in session_deltas(s).collect())
+    assert deltas == [(10, 0, "spring"), (11, 50_000, "spring"), (12, 690_000, "spring"), (13, 1_000, "spring")]
+    assert len({r.session_id for r in session_deltas(s).collect()}) == 1
     pairs = attr.order_session_pairs(s, session_summary(s))
-    lines = attr.explode_order_lines(attr.last_touch_attribution(pairs)).collect()
-    assert len(lines) == 1
-    line = lines[0]
-    assert (line.campaign, line.total, line.shipping, line.return_ts_ms) == (
-        "CampaignA", Decimal("100.0000"), Decimal("20.0000"), 0)
-    assert (line.page_view_count, line.duration_millis) == (3, 420_000)
-    cumulative = session_cumulative_metrics(s).collect()[0]
-    assert (cumulative.page_view_count, cumulative.duration_millis) == (6, 720_000)
+    lines = attr.explode_order_lines(attr.last_touch_attribution(pairs)).orderBy("line_no").collect()
+    assert [(r.line_no, r.product_id) for r in lines] == [(1, "p1"), (2, "p2")]
+    for r in lines:
+        assert (r.marketing_channel, r.campaign, r.page_view_count, r.duration_millis) == (
+            "newsletter", "spring", 4, 741_000)
+        assert (r.total, r.shipping, r.return_ts_ms) == (Decimal("45.9900"), Decimal("3.9900"), 0)
+    cumulative = session_cumulative_metrics(s).first()
+    assert (cumulative.page_view_count, cumulative.duration_millis) == (10, 0 + 50_000 + 740_000 + 741_000)
 
 
 @pytest.mark.parametrize("rows,expected", [
@@ -150,10 +149,10 @@ def change(pos, op, order_id, ts, before=None):
 
 def test_returns_table_insert_update_delete(spark):
     empty = spark.createDataFrame([], "order_id string, return_timestamp timestamp")
-    inserted = [change(1, "c", "test-id", "2025-04-24T09:02:21.663509Z")]
-    updated = inserted + [change(2, "u", "test-id", "2025-04-25T09:00:00Z")]
-    deleted = updated + [change(3, "d", None, None, {"order_id": "test-id", "return_timestamp": None})]
-    for changes, expected in [(inserted, 1745485341663509), (updated, 1745571600000000), (deleted, None)]:
+    inserted = [change(1, "c", "L-77", "2025-03-20T07:15:00.000250Z")]
+    updated = inserted + [change(2, "u", "L-77", "2025-03-21T00:00:00Z")]
+    deleted = updated + [change(3, "d", None, None, {"order_id": "L-77", "return_timestamp": None})]
+    for changes, expected in [(inserted, 1742454900000250), (updated, 1742515200000000), (deleted, None)]:
         out = ret.apply_return_changes(empty, spark.createDataFrame(changes, CHANGE))
         got = out.select(F.unix_micros("return_timestamp").alias("us")).collect()
         assert (got[0].us if got else None) == expected
@@ -175,5 +174,5 @@ def test_return_matching_rules(spark):
     assert [r.return_ts_ms for r in matched] == [1740996000000]
     reasons = {r.source_pos: r.reason for r in ret.unmatched_returns(attributed, returns).collect()}
     assert reasons == {1: "early", 3: "repeated", 4: "unknown"}
-    rejected = {r.source_pos: r.reason for r in ret.validate_return_changes(changes).collect() if not r.valid}
+    rejected = {r.source_pos: r.reason for r in ret.validate_return_changes(changes, on_error="quarantine").collect() if not r.valid}
     assert rejected == {5: "has_before"}
