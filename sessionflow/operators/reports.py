@@ -8,7 +8,7 @@ derive from the timestamp filter alone.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,16 @@ def in_range(df: DataFrame, start: datetime, end: datetime, column: str = "times
     return out
 
 
+def on_days_of(df: DataFrame, start: datetime, end: datetime, column: str = "timestamp") -> DataFrame:
+    """Rows of the whole UTC days that a range touches: a plain filter on the stored column, for the scan to use.
+
+    Tables are compacted by day, so this may go before compaction without changing any day's rows.
+    """
+    first = start.astimezone(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
+    last = end.astimezone(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
+    return df.filter((F.col(column) >= F.lit(first)) & (F.col(column) < F.lit(last)))
+
+
 def report_orders(orders: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Attributed orders, oldest first (ties by order and session id)."""
     return (orders.orderBy("timestamp", "orderId", "sessionId").limit(limit)

@@ -95,9 +95,12 @@ def validate_return_changes(changes: DataFrame, on_error: str = "fail") -> DataF
                           F.col("reason").isNull().alias("valid"), "reason")
 
 
-def decode_order_returns(changes: DataFrame) -> DataFrame:
-    """Order id and return time (epoch ms) of every accepted return change."""
-    return (distinct_changes(changes)
+def decode_order_returns(changes: DataFrame, distinct: bool = True) -> DataFrame:
+    """Order id and return time (epoch ms) of every accepted return change.
+
+    Changes delivered twice count once, unless the caller drops the copies itself (``distinct=False``).
+    """
+    return ((distinct_changes(changes) if distinct else with_position(changes))
             .filter(change_reject_reason().isNull())
             .select(*POSITION, F.col("after.order_id").alias("order_id"),
                     parse_instant_ms(F.col("after.return_timestamp")).alias("return_ts_ms")))
@@ -141,7 +144,9 @@ def apply_return_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _timeline(attributed: DataFrame, returns: DataFrame) -> DataFrame:
-    orders = attributed.select(
+    """Returns and the orders they name, in time order. Returns are few, so all other orders are left out first."""
+    named = returns.select("order_id").distinct()
+    orders = attributed.join(named, "order_id", "left_semi").select(*attributed.columns).select(
         "order_id", F.col("ts_ms").alias("_t"), F.lit(0).alias("_kind"),
         F.struct(*attributed.columns).alias("_order"),
         F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("long").alias("source_pos"),

@@ -289,8 +289,9 @@ def _stored_orders(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_orders")
 
 
-def _compacted_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return compaction.compact_session_deltas(_stored_sessions(spark, folder))
+def _reported_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    days = reports.on_days_of(_stored_sessions(spark, folder), REPORT_START, REPORT_END)
+    return compaction.compact_session_deltas(days)
 
 
 def _daily(table: DataFrame, name: str) -> DataFrame:
@@ -301,39 +302,41 @@ def _daily(table: DataFrame, name: str) -> DataFrame:
 
 
 def compact_session_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    return _daily(_compacted_sessions(spark, folder), "sessions")
+    return _daily(compaction.compact_session_deltas(_stored_sessions(spark, folder)), "sessions")
 
 
 def compact_attributed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _daily(compaction.compact_attributed_orders(_stored_orders(spark, folder)), "orders_attributed")
 
 
-def _merge_key_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return compaction.compact_attributed_orders(_stored_orders(spark, folder), compaction.MERGE_ORDER_KEY)
+def _reported_orders(spark: SparkSession, folder: str) -> DataFrame:
+    days = reports.on_days_of(_stored_orders(spark, folder), REPORT_START, REPORT_END)
+    return compaction.compact_attributed_orders(days, compaction.MERGE_ORDER_KEY)
 
 
 def report_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_orders(_merge_key_orders(spark, folder))
+    return reports.report_orders(
+        compaction.compact_attributed_orders(_stored_orders(spark, folder), compaction.MERGE_ORDER_KEY))
 
 
 def report_engaged_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_engaged_sessions(_compacted_sessions(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_engaged_sessions(_reported_sessions(spark, folder), REPORT_START, REPORT_END)
 
 
 def report_channel_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_channel_traffic(_compacted_sessions(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_channel_traffic(_reported_sessions(spark, folder), REPORT_START, REPORT_END)
 
 
 def report_channel_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_channel_share(_compacted_sessions(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_channel_share(_reported_sessions(spark, folder), REPORT_START, REPORT_END)
 
 
 def report_channel_weight(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_channel_weight(_merge_key_orders(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_channel_weight(_reported_orders(spark, folder), REPORT_START, REPORT_END)
 
 
 def report_weight_series(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_weight_series(_merge_key_orders(spark, folder), REPORT_START, REPORT_END)
+    return reports.report_weight_series(_reported_orders(spark, folder), REPORT_START, REPORT_END)
 
 
 def upgrade_sessions_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,9 @@ SESSION_TOPIC = "session_topic"
 ORDER_TOPIC = "order_topic"
 TAGGED = "visitor_output"
 QUARANTINE = "quarantine"
+JUDGED = "judged_returns"
+UNMATCHED = "unmatched_returns"
+RETURNED_LINES = "returned_order_lines"
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:
@@ -64,7 +67,7 @@ def attributed_lines(orders_with_sessions: DataFrame, settings: JobSettings) ->
 
 
 @dataclass
-class VisitorJob:
+class RunningJob:
     """Handles of the running session/attribution job and where it writes."""
 
     query: StreamingQuery
@@ -87,7 +90,7 @@ class VisitorJob:
 
 def start_visitor_job(spark: SparkSession, events: DataFrame, out_dir: str, settings: JobSettings,
                       ordered: bool = True, available_now: bool = True, rejects: DataFrame | None = None,
-                      processing_time: str | None = None) -> VisitorJob:
+                      processing_time: str | None = None) -> RunningJob:
     """Sessionize and attribute an event stream; publish deltas and order lines per micro-batch.
 
     ``events`` are valid events with a watermark (``message_events`` builds them
@@ -123,7 +126,7 @@ def start_visitor_job(spark: SparkSession, events: DataFrame, out_dir: str, sett
                    .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "quarantine")))
         qwriter = qwriter.trigger(availableNow=True) if available_now else qwriter
         quarantine = qwriter.start()
-    return VisitorJob(query, quarantine, out_dir)
+    return RunningJob(query, quarantine, out_dir)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,20 +135,41 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_return_match_job(spark: SparkSession, attributed: DataFrame, changes: DataFrame, out_dir: str,
-                           settings: JobSettings, available_now: bool = True) -> StreamingQuery:
-    """Match a stream of attributed orders with the decoded returns stream; write judged returns per batch."""
+                           settings: JobSettings, available_now: bool = True) -> RunningJob:
+    """Match a stream of attributed orders with the returns feed; publish the lines of returned orders again.
+
+    Per micro-batch, ``out_dir`` gets every judged return, the returned order lines (when the orders carry their
+    products) as a table and as messages of the order topic, and the returns that match nothing. A second query puts
+    rejected changes into quarantine, or stops if ``settings.on_error`` is 'fail'.
+    """
     keep_state_on_disk(spark)
-    returns = ret.decode_order_returns(changes)
-    entries = sret.match_entries(attributed, returns)
+    entries = sret.match_entries(attributed, ret.decode_order_returns(changes, distinct=False))
     judged = sret.match_returns_stream(entries, settings.order_retention_ms, delay_text(settings.watermark_delay_ms))
+    schema = attributed.schema
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, os.path.join(out_dir, "judged_returns"), batch_id)
+        batch.persist()
+        try:
+            sinks.write_batch(batch, os.path.join(out_dir, JUDGED), batch_id)
+            sinks.write_batch(batch.filter(~F.col("matched")).drop("matched", "order_json"),
+                              os.path.join(out_dir, UNMATCHED), batch_id)
+            if "products" in schema.names:
+                lines = attr.explode_order_lines(sret.matched_orders(batch, schema), F.col("return_ts_ms"))
+                sinks.write_batch(lines, os.path.join(out_dir, RETURNED_LINES), batch_id)
+                sinks.write_batch(sinks.order_line_messages(lines), os.path.join(out_dir, ORDER_TOPIC), batch_id)
+        finally:
+            batch.unpersist()
 
-    writer = (judged.writeStream.foreachBatch(write)
-              .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "returns")))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def check(batch: DataFrame, batch_id: int) -> None:
+        rejected = ret.validate_return_changes(batch, on_error=settings.on_error).filter(~F.col("valid"))
+        sinks.write_batch(rejected, os.path.join(out_dir, QUARANTINE), batch_id)
+
+    started = []
+    for name, stream, action in (("returns", judged, write), ("rejected_changes", changes, check)):
+        writer = stream.writeStream.foreachBatch(action).option(
+            "checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
+        started.append((writer.trigger(availableNow=True) if available_now else writer).start())
+    return RunningJob(*started, out_dir)
 
 
 def start_returns_table_sync(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, out_dir: str,
