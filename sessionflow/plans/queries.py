@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.config import DAY_MS, JobSettings, work_dir
-from sessionflow.operators import analytics, attribution, compaction, evolution, events, reports
+from sessionflow.operators import analytics, attribution, compaction, customer_reports, evolution, events, reports
 from sessionflow.operators import returns as ret
 from sessionflow.operators import sessions as sess
 from sessionflow.plans import jobs
@@ -232,6 +232,25 @@ def product_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.product_revenue_by_channel(_pipe(spark, folder).lines)
 
 
+def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    pipe = _pipe(spark, folder)
+    return customer_reports.purchase_funnel(pipe.sessionized, pipe.summary)
+
+
+def visitor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.visitor_cohorts(events.normalize_events(_raw(spark, folder), on_error="drop"))
+
+
+def attribution_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    pipe = _pipe(spark, folder)
+    orders = pipe.orders_with_sessions
+    learned = analytics.apply_learned_weights(pipe.pairs, analytics.learn_channel_weights(pipe.summary, pipe.pairs))
+    paths = analytics.channel_path_transitions(
+        pipe.summary, pipe.sessionized.filter(F.col("is_order")).select("user_id", "epoch"))
+    return customer_reports.compare_attribution_models(
+        orders, attribution.weight_per_session(orders), learned, analytics.markov_channel_attribution(spark, paths))
+
+
 # ---------------------------------------------------------------- returns
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,6 +358,12 @@ def report_weight_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_weight_series(_reported_orders(spark, folder), REPORT_START, REPORT_END)
 
 
+def stored_orders_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.audit_stored_orders(
+        compaction.compact_attributed_orders(_stored_orders(spark, folder), compaction.MERGE_ORDER_KEY),
+        compaction.compact_session_deltas(_stored_sessions(spark, folder)))
+
+
 def upgrade_sessions_table(spark: SparkSession, folder: str) -> DataFrame:
     return evolution.upgrade_sessions_table(read_table(spark, folder, "legacy_sessions"))
 
