@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.config import checkpointed
+
 MIN_DOCUMENTS = 10
 LEADING_TOKENS = 3
 SIMILARITY = 0.8
@@ -60,22 +62,25 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, le
         "doc_id", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", masked(F.col("line")).alias("line"))
     lines = lines.filter(F.col("line").rlike("[^<*> ]")).withColumn(
         "leaf", leaf_of(F.col("line"), leading_tokens))
-    leaves = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents).select("leaf").checkpoint()
-    if leaves.count() <= BROADCAST_ROWS:
-        leaves = F.broadcast(leaves)
-    held = lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line", "doc_id").agg(F.lit(1)).select(
-        "leaf", "line", "doc_id").checkpoint()
+    leaves = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents).select("leaf")
+    held = lines.join(_small(leaves), "leaf", "left_semi").select("leaf", "line", "doc_id").distinct().transform(checkpointed)
     distinct = held.groupBy("leaf", "line").agg(F.count("*").alias("documents"))
     templates = line_templates(distinct, **tree)
     held = held.select("doc_id", "line").join(templates, "line").select(
-        "doc_id", F.xxhash64("line").alias("line"), F.xxhash64("template").alias("template"))
-    recurring = held.groupBy("template").agg(
-        F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("documents")).filter(
-        F.col("documents") >= min_documents)
-    return held.join(recurring, "template").filter("doc_id > first").groupBy("doc_id").agg(
+        "doc_id", F.xxhash64("line").alias("line"), F.xxhash64("template").alias("template")).transform(checkpointed)
+    # one template may be in most documents: they are counted by (template, document) first
+    recurring = held.select("template", "doc_id").distinct().groupBy("template").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("documents")).filter(F.col("documents") >= min_documents)
+    return held.join(_small(recurring), "template").filter("doc_id > first").groupBy("doc_id").agg(
         F.collect_set("line").alias("repeats"))
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """The stored table, to be broadcast if it is small enough; Spark plans a shuffled join otherwise."""
+    stored = table.transform(checkpointed)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def drop_recurring_lines(documents: DataFrame, **settings) -> DataFrame:
     """The documents without the lines whose template recurs; adds n_lines and n_dropped.
 
