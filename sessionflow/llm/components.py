@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.config import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every linked id to the smallest id it can reach: columns `id` and `component`.
@@ -14,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     downwards, until all links are stars around the smallest id; that takes a logarithmic number of rounds in
     practice. Each round is written to the checkpoint folder, so lost executors cost one round at most.
     """
-    pairs = _oriented(links.select("a", "b")).checkpoint()
+    pairs = _oriented(links.select("a", "b")).transform(checkpointed)
     seen = None
     while (state := _digest(pairs)) != seen:
         seen = state
@@ -25,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         upward = _oriented(upward)
         lowest = upward.groupBy("a").agg(F.min("b").alias("low"))
         downward = upward.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        pairs = _oriented(downward.unionByName(lowest.withColumnRenamed("low", "b"))).checkpoint()
+        pairs = _oriented(downward.unionByName(lowest.withColumnRenamed("low", "b"))).transform(checkpointed)
     return pairs.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         pairs.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.config import checkpointed
+
 MIN_SIMILARITY = 0.7
 COMMON_TERM = 0.3
 
@@ -45,7 +47,7 @@ def notice_scores(files: DataFrame, notices: Mapping[str, str] = NOTICES) -> Dat
         "term")).groupBy("term").agg(F.count("*").alias("files"))
     weights = templates.select("term").distinct().join(seen, "term", "left").fillna(0, ["files"]).filter(
         F.col("files") <= COMMON_TERM * n_files).select(
-        "term", F.log1p(n_files / F.greatest("files", F.lit(1))).alias("weight")).checkpoint()
+        "term", F.log1p(n_files / F.greatest("files", F.lit(1))).alias("weight")).transform(checkpointed)
     telling = [r.term for r in weights.select("term").collect()]
 
     lines = files.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
@@ -78,7 +80,7 @@ def file_licences(files: DataFrame, notices: Mapping[str, str] = NOTICES,
     directory = F.when(F.instr("path", "/") > 0, F.regexp_replace("path", "/[^/]*$", "")).otherwise(
         F.when(F.col("path").isNotNull(), ""))
     known = files.select("doc_id", "path", name.alias("name"), directory.alias("directory")).join(
-        stated, "doc_id", "left").checkpoint()
+        stated, "doc_id", "left").transform(checkpointed)
     licensed = known.filter(F.col("licence").isNotNull() & F.col("name").rlike(LICENCE_FILE)).groupBy(
         F.col("directory").alias("above")).agg(
         F.min(F.struct((-F.col("score")).alias("low"), "licence")).alias("best")).select(

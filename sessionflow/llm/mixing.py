@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.config import checkpointed
+
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 RANGE_BITS = 12
@@ -56,7 +58,7 @@ def mix_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_epoch
     """
     key = F.xxhash64(F.lit(seed), "doc_id")
     sized = documents.select("doc_id", "source", n_words(F.col("text")).alias("size"), key.alias("key")).withColumn(
-        "range", F.shiftrightunsigned("key", 64 - RANGE_BITS)).checkpoint()
+        "range", F.shiftrightunsigned("key", 64 - RANGE_BITS)).transform(checkpointed)
     targets = source_targets(sized, weights, max_epochs)
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("words")).withColumn(

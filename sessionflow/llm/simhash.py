@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.config import checkpointed
+
 from .components import connected_components
 
 SHINGLE_WORDS = 4
@@ -65,7 +67,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, task_leaves: int = T
         F.lit(m - (1 << 64) if m >> 63 else m)).alias("start")) for i, m in enumerate(masks)])
     leaves = prints.select("fingerprint").distinct().select("fingerprint", F.inline(starts))
     large = leaves.groupBy("trie", "start").count().filter(F.col("count") > task_leaves).select(
-        "trie", "start", F.lit(True).alias("large")).checkpoint()
+        "trie", "start", F.lit(True).alias("large")).transform(checkpointed)
     if large.count() <= BROADCAST_ROWS:
         large = F.broadcast(large)
 
@@ -205,9 +207,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     fingerprint zero and link like any other. Rows with a null doc_id get the component of their fingerprint but never
     name one; a component without any doc_id has a null component_id. An empty table gives an empty result.
     """
-    prints = fingerprints(documents, shingle_words).checkpoint()
+    prints = fingerprints(documents, shingle_words).transform(checkpointed)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    groups = connected_components(near_links(prints, max_bits)).checkpoint()
+    groups = connected_components(near_links(prints, max_bits)).transform(checkpointed)
     smallest = groups.join(distinct, groups.id == distinct.fingerprint).groupBy("component").agg(
         F.min("smallest").alias("reached"))
     named = distinct.join(groups, distinct.fingerprint == groups.id, "left").join(smallest, "component", "left")

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.config import checkpointed
+
 NEIGHBOURS = 20
 SAMPLE_ROWS = 20_000
 TRIAL_QUERIES = 400
@@ -122,7 +124,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     by_vector = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = usable(vectors).withColumn("place", F.row_number().over(by_vector)).filter(
         F.col("place") <= neighbours + 1).groupBy("embedding").agg(
-        F.min("vec_id").alias("vector"), F.array_sort(F.collect_list("vec_id")).alias("ids")).checkpoint()
+        F.min("vec_id").alias("vector"), F.array_sort(F.collect_list("vec_id")).alias("ids")).transform(checkpointed)
     length = F.size("embedding")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     kinds = distinct.groupBy(length.alias("length")).agg(F.count("*").alias("rows"), F.max(norm).alias("radius"))
@@ -139,11 +141,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     stored = distinct.select("vector", "embedding").mapInPandas(
         _to_lists(space), "list int, vector bigint, embedding array<double>")
     probing = asked.select("vector", "embedding").mapInPandas(
-        _to_probes(space, neighbours), "list int, vector bigint, embedding array<double>, limit double").checkpoint()
+        _to_probes(space, neighbours), "list int, vector bigint, embedding array<double>, limit double").transform(checkpointed)
 
     def parts(df, name):
         return df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
-    grid = parts(stored, "rows").join(parts(probing, "columns"), "list").checkpoint()
+    grid = parts(stored, "rows").join(parts(probing, "columns"), "list").transform(checkpointed)
     row, column = F.pmod(F.xxhash64("vector"), "rows").cast("int"), F.pmod(F.xxhash64("vector"), "columns").cast("int")
     stored = stored.join(grid, "list").select("list", row.alias("row"), "vector", "embedding", F.explode(
         F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
