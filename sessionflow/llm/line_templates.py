@@ -45,7 +45,8 @@ def line_templates(lines: DataFrame, min_similarity: float = SIMILARITY,
     for _ in range(per_leaf):
         open_ = F.col("template").isNull()
         seeds = left.filter(open_).groupBy("leaf").agg(F.max(F.struct("documents", "line")).alias("seed"))
-        left = left.join(seeds.select("leaf", F.col("seed.line").alias("seed")), "leaf", "left").withColumn(
+        seeds = _small(seeds.select("leaf", F.col("seed.line").alias("seed")))
+        left = left.join(seeds, "leaf", "left").withColumn(
             "template", F.when(open_ & (similarity(F.col("line"), F.col("seed")) >= min_similarity),
                                F.col("seed")).otherwise(F.col("template"))).drop("seed")
     return left.select("line", F.coalesce("template", "line").alias("template"))
@@ -63,7 +64,8 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, le
     lines = lines.filter(F.col("line").rlike("[^<*> ]")).withColumn(
         "leaf", leaf_of(F.col("line"), leading_tokens))
     leaves = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents).select("leaf")
-    held = lines.join(_small(leaves), "leaf", "left_semi").select("leaf", "line", "doc_id").distinct().transform(checkpointed)
+    held = lines.join(_small(leaves), "leaf", "left_semi").select("leaf", "line", "doc_id").distinct()
+    held = held.transform(checkpointed)
     distinct = held.groupBy("leaf", "line").agg(F.count("*").alias("documents"))
     templates = line_templates(distinct, **tree)
     held = held.select("doc_id", "line").join(templates, "line").select(
