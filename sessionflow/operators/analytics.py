@@ -123,13 +123,15 @@ def approx_duration_quantiles(summary: DataFrame, accuracy: int = 10_000) -> Dat
                     F.col("_q")[1].cast("long").alias("p90"), F.col("_q")[2].cast("long").alias("p99")))
 
 
-def late_event_audit(events: DataFrame, delay_ms: int = 0, bucket_ms: int = 60_000) -> DataFrame:
+def late_event_audit(events: DataFrame, delay_ms: int = 0, bucket_ms: int = 60_000,
+                     frontier_ms: int | None = None) -> DataFrame:
     """Events behind the event-time frontier of earlier arrivals by more than ``delay_ms``.
 
     Arrival order is (broker_ts, kafka_partition, kafka_offset). The running
     maximum of event time is computed per arrival bucket of ``bucket_ms`` and
     stitched across buckets through one row per bucket, so no task holds the
-    whole stream.
+    whole stream. ``frontier_ms`` is the latest event time of arrivals before
+    ``events``, if there were any.
     """
     order = ["broker_ts", "kafka_partition", "kafka_offset"]
     ev = events.withColumn("_bucket", F.floor(F.unix_micros("broker_ts") / F.lit(bucket_ms * 1000)).cast("long"))
@@ -139,7 +141,7 @@ def late_event_audit(events: DataFrame, delay_ms: int = 0, bucket_ms: int = 60_0
     wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     frontier = buckets.select("_bucket", F.max("_bucket_max").over(wb).alias("_frontier_in"))
     joined = local.join(frontier, "_bucket", "left")
-    frontier_all = F.greatest(F.col("_prev_max"), F.col("_frontier_in"))
+    frontier_all = F.greatest(F.col("_prev_max"), F.col("_frontier_in"), F.lit(frontier_ms).cast("long"))
     lateness = frontier_all - F.col("ts_ms")
     return (joined.filter(lateness > F.lit(delay_ms))
             .select("kafka_partition", "kafka_offset", "user_id", "ts_ms", "broker_ts",
