@@ -145,7 +145,8 @@ def apply_edits(counted: DataFrame, rank_file: str) -> DataFrame:
                         tree.edit(e["start"] or 0, e["length"] or 0, e["text"] or "")
                 trees.append(tree)
                 texts.append("".join(tree.leaves) or (None if row["text"] is None else ""))
-            out = pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+            out = pa.RecordBatch.from_arrays(
+                [b.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
             yield _with_trees(out, trees).append_column("n_encoded", pa.array([t.encoded for t in trees], pa.int64()))
     kind = counted.schema["doc_id"].dataType.simpleString()
     return counted.select("doc_id", "text", "leaf_chars", "leaf_tokens", "edits").mapInArrow(

@@ -149,15 +149,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     row, column = F.pmod(F.xxhash64("vector"), "rows").cast("int"), F.pmod(F.xxhash64("vector"), "columns").cast("int")
     stored = stored.join(grid, "list").select("list", row.alias("row"), "vector", "embedding", F.explode(
         F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
-    probing = probing.join(grid, "list").select("list", column.alias("column"), "vector", "embedding", "limit", F.explode(
-        F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"))
+    probing = probing.join(grid, "list").select(
+        "list", column.alias("column"), "vector", "embedding", "limit",
+        F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"))
     cell = ["list", "row", "column"]
     found = probing.groupBy(*cell).cogroup(stored.groupBy(*cell)).applyInPandas(
         _search_cell(space, neighbours), "asked bigint, vector bigint, score double")
 
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "vector")
     found = found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= neighbours + 1)
-    found = found.join(distinct.select("vector", "ids"), "vector").select("asked", F.explode("ids").alias("vec_id"), "score")
+    found = found.join(distinct.select("vector", "ids"), "vector").select(
+        "asked", F.explode("ids").alias("vec_id"), "score")
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= neighbours + 1).groupBy(
         "asked").agg(F.array_sort(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found"))
