@@ -97,7 +97,8 @@ class LanguageModel:
                 own = family == k
                 duels = self.languages[self.families.classes[k]]
                 inner = duels.chances(x[own])
-                for i, best, p in zip(some[own], inner.argmax(axis=1), inner.max(axis=1) * chances[own, k], strict=True):
+                score = inner.max(axis=1) * chances[own, k]
+                for i, best, p in zip(some[own], inner.argmax(axis=1), score, strict=True):
                     names[i], scores[i] = duels.classes[best], float(p)
         return [names, scores]
 

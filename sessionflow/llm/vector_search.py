@@ -141,7 +141,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     stored = distinct.select("vector", "embedding").mapInPandas(
         _to_lists(space), "list int, vector bigint, embedding array<double>")
     probing = asked.select("vector", "embedding").mapInPandas(
-        _to_probes(space, neighbours), "list int, vector bigint, embedding array<double>, limit double").transform(checkpointed)
+        _to_probes(space, neighbours), "list int, vector bigint, embedding array<double>, limit double").transform(
+        checkpointed)
 
     def parts(df, name):
         return df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
