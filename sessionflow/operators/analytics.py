@@ -160,8 +160,9 @@ def channel_path_transitions(summary: DataFrame, order_epochs: DataFrame) -> Dat
     through an equi-join on (visitor, session number), so a visitor with many
     sessions is spread over many tasks.
     """
+    channel = F.coalesce(F.col("marketing_channel"), F.lit(NO_CHANNEL))
     s = summary.select("user_id", "session_seq", F.col("session_epoch").alias("epoch"),
-                       F.concat(F.lit(CHANNEL), F.coalesce(F.col("marketing_channel"), F.lit(NO_CHANNEL))).alias("state"))
+                       F.concat(F.lit(CHANNEL), channel).alias("state"))
     prev = s.select("user_id", (F.col("session_seq") + 1).alias("session_seq"), "epoch",
                     F.col("state").alias("from_state"))
     steps = (s.join(prev, ["user_id", "session_seq", "epoch"], "left")

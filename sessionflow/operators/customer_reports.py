@@ -1,4 +1,4 @@
-"""Reports that follow visitors: the purchase funnel, weekly cohorts, attribution models compared, stored orders audited."""
+"""Reports that follow visitors: purchase funnel, weekly cohorts, attribution models compared, stored orders audited."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ def purchase_funnel(sessionized: DataFrame, summary: DataFrame, pages: Sequence[
 
 
 def visitor_cohorts(events: DataFrame) -> DataFrame:
-    """Per week of first visit and week since: returning visitors, their orders and revenue. Weeks start on Monday, UTC."""
+    """Per week of first visit and week since: returning visitors, orders and revenue. Weeks start on Monday, UTC."""
     week = F.floor((F.floor(F.col("ts_ms") / DAY_MS) + 3) / 7).cast("int")
     weekly = events.groupBy("user_id", week.alias("week")).agg(
         F.sum(F.col("is_order").cast("long")).alias("orders"), F.sum("total").alias("revenue"))
@@ -79,7 +79,8 @@ def compare_attribution_models(orders: DataFrame, weighted: DataFrame, learned:
     return markov.join(credit, "channel", "left").select(
         "channel", F.coalesce("last_touch_orders", F.lit(0)).alias("last_touch_orders"),
         F.coalesce("weighted_orders", F.lit(0.0)).alias("weighted_orders"),
-        F.coalesce("learned_orders", F.lit(0.0)).alias("learned_orders"), F.col("credited_orders").alias("markov_orders"))
+        F.coalesce("learned_orders", F.lit(0.0)).alias("learned_orders"),
+        F.col("credited_orders").alias("markov_orders"))
 
 
 def audit_stored_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:
