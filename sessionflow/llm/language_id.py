@@ -112,8 +112,8 @@ def predict_languages(documents: DataFrame, family_of: Mapping[str, str] = FAMIL
     texts and texts without letters are 'und' with score 0, as is everything when no document has a language.
     """
     known = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & in_training_part(F.col("doc_id")))
-    picked = known.select("doc_id", F.col("lang").alias("label"), F.xxhash64("doc_id").alias("mixed")).withColumn(
-        "part", F.pmod("mixed", F.lit(256)))
+    picked = known.groupBy("doc_id").agg(F.min("lang").alias("label")).withColumn(
+        "mixed", F.xxhash64("doc_id")).withColumn("part", F.pmod("mixed", F.lit(256)))
     for group in (["label", "part"], ["label"]):  # first in parts, as one language may hold most documents
         order = Window.partitionBy(*group).orderBy("mixed", "doc_id")
         picked = picked.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= sample_documents)

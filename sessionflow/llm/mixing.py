@@ -44,21 +44,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epo
                         F.least(cap.cast("double"), F.col("level") * F.col("weight")).alias("target"))
 
 
+def place_key(seed: int) -> Column:
+    """Hash-random place of a document in its source; the text is hashed too, as ids may be null or repeat."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def mix_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
              seed: int = SEED) -> DataFrame:
-    """How often the mix takes each document: doc_id, size, source_size, target, epochs, part and taken.
+    """How often the mix takes each document: its place, size, source_size, target, epochs, part and taken.
 
-    Within a source, documents are ordered by a hash of their doc_id. The order is cut into 2^12 ranges of the hash;
-    prefix sums over the ranges and inside each range place every document, so a large source is spread over as many
-    tasks. The target is `epochs` whole passes over the source plus a last pass that is cut at the exact word:
+    Within a source, documents are ordered by `key`, a hash of their doc_id and text. The order is cut into 2^12 ranges
+    of the hash; prefix sums over the ranges and inside each range place every document, so a large source is spread
+    over as many tasks. The target is `epochs` whole passes over the source plus a last pass that is cut at the exact word:
     `part` is how many leading words the last pass takes of a document, and taken = epochs * size + part.
 
     Null texts have no words and take none; null sources form a source of their own; equal rows share their places in
     the order. Reruns agree. An empty table gives an empty plan.
     """
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    sized = documents.select("doc_id", "source", n_words(F.col("text")).alias("size"), key.alias("key")).withColumn(
-        "range", F.shiftrightunsigned("key", 64 - RANGE_BITS)).transform(checkpointed)
+    sized = documents.select("doc_id", "source", n_words(F.col("text")).alias("size"), place_key(seed).alias(
+        "key")).withColumn("range", F.shiftrightunsigned("key", 64 - RANGE_BITS)).transform(checkpointed)
     targets = source_targets(sized, weights, max_epochs)
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("words")).withColumn(
@@ -73,19 +77,22 @@ def mix_plan(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_epoch
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.greatest("source_size", F.lit(1)))).otherwise(0)
     placed = placed.withColumn("epochs", epochs.cast("long")).withColumn("part", F.greatest(F.lit(0), F.least(
         "size", budget - F.col("epochs") * F.col("source_size") - F.col("offset") - F.col("start"))).cast("long"))
-    return placed.select("doc_id", "size", "source_size", "target", "epochs", "part",
+    return placed.select("doc_id", "source", "key", "size", "source_size", "target", "epochs", "part",
                          (F.col("epochs") * F.col("size") + F.col("part")).alias("taken"))
 
 
-def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
+def mixed_documents(documents: DataFrame, seed: int = SEED, **settings) -> DataFrame:
     """The mix itself: each document once per pass that takes it, the column `epoch` counting from 1.
 
     The last pass may cut one document per source; its text then ends after the words that still fit. Rows that share
-    a doc_id are taken alike. Documents that the mix doesn't take, such as those without words, are left out.
+    doc_id, source and text are taken alike. Documents that the mix doesn't take, such as those without words, are left
+    out.
     """
-    plan = mix_plan(documents, **settings).groupBy("doc_id").agg(
+    plan = mix_plan(documents, seed=seed, **settings).filter("taken > 0").groupBy(
+        F.col("key").alias("_key"), F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(
         F.max("epochs").alias("_whole"), F.max("part").alias("_part"), F.max("size").alias("_size"))
-    taken = documents.drop("epoch").join(plan.filter("_whole * _size + _part > 0"), "doc_id")
+    taken = documents.drop("epoch").join(plan, (place_key(seed) == F.col("_key")) & F.col("doc_id").eqNullSafe(
+        F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
     last = F.col("_whole") + F.when(F.col("_part") > 0, 1).otherwise(0)
     rows = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), last)))
     cut = (F.col("epoch") > F.col("_whole")) & (F.col("_part") < F.col("_size"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from operator import eq
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,26 +84,37 @@ def fit_quality(trusted: list[bool], profiles: np.ndarray) -> np.ndarray | None:
     return fit_pu(good, other, estimate_prior(good, other))
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Per input row: doc_id, held_out, score (0 to 1, higher is better) and predicted (1 from a score of 0.3 on).
+def learn_quality(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
+                  ) -> np.ndarray | None:
+    """The model's weights; None without trusted or without unlabelled documents.
 
     Trusted good documents are those that `labels` gives quality 1; unlabelled ones have no label. Only documents that
-    aren't held out are learned from, at most `sample_documents` of either kind, picked by a hash of their id. Scores
-    depend on the whole text alone. Null and empty texts are scored like a text without any character pattern. Without
-    trusted or without unlabelled documents nothing can be learned, and all documents score 1.
+    aren't held out are learned from, at most `sample_documents` of either kind, picked by a hash of their id.
     """
     rated = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    ids = documents.select("doc_id").filter(in_training_part(F.col("doc_id"))).join(rated, "doc_id", "left_outer")
+    ids = documents.select("doc_id").filter(in_training_part(F.col("doc_id"))).distinct().join(
+        rated, "doc_id", "left_outer")
     def pick(rows, label):
         return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents).select(
             "doc_id", F.lit(label).alias("label"))
-    marked = F.col("quality").isNotNull()
-    picked = pick(ids.filter(F.col("quality") == 1), True).unionByName(pick(ids.filter(~marked), False)).distinct()
-    weights = fit_on_sample(documents, picked, quality_profile, fit_quality)
+    unlabelled = ids.filter(F.col("quality").isNull())
+    picked = pick(ids.filter(F.col("quality") == 1), True).unionByName(pick(unlabelled, False))
+    return fit_on_sample(documents, picked, quality_profile, fit_quality)
+
+
+def quality_of(text: str | None, weights: np.ndarray) -> float:
+    return float(sigmoid(quality_profile(text) @ weights[:-1] + weights[-1]))
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """Per input row: doc_id, held_out, score (0 to 1, higher is better) and predicted (1 from a score of 0.3 on).
+
+    Scores depend on the whole text alone. Null and empty texts are scored like a text without any character pattern.
+    If nothing can be learned, all documents score 1.
+    """
+    weights = learn_quality(documents, labels, sample_documents)
     if weights is not None:
-        def predict(texts):
-            return [[float(sigmoid(quality_profile(t) @ weights[:-1] + weights[-1])) for t in texts]]
-        found = add_predictions(documents, predict, "score double")
+        found = add_predictions(documents, lambda texts: [[quality_of(t, weights) for t in texts]], "score double")
     else:
         found = documents.select("doc_id", F.lit(1.0).alias("score"))
     return found.select("doc_id", (~in_training_part(F.col("doc_id"))).alias("held_out"), "score",
@@ -109,6 +122,13 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_documents: int
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, **settings) -> DataFrame:
-    """The documents that the quality model doesn't reject; rows without a doc_id are kept."""
-    bad = score_quality(documents, labels, **settings).filter("predicted = 0").select("doc_id").distinct()
-    return documents.join(bad, "doc_id", "left_anti").select(*documents.columns)
+    """The documents that the quality model doesn't reject, in one pass; each row is judged by its own text."""
+    weights = learn_quality(documents, labels, **settings)
+    if weights is None:
+        return documents
+
+    def good_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            good = [quality_of(t.as_py(), weights) >= THRESHOLD for t in b.column("text")]
+            yield b.filter(pa.array(good, pa.bool_()))
+    return documents.mapInArrow(good_rows, documents.schema)

@@ -41,14 +41,15 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per input row: doc_id and its fingerprint as a long."""
+    """One row per input row: doc_id, a hash of the text (`text_hash`) and its fingerprint, both as longs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             values = [simhash(t.as_py(), shingle_words) for t in b.column("text")]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(values, pa.int64())],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("text_hash"), pa.array(values, pa.int64())],
+                                             names=["doc_id", "text_hash", "fingerprint"])
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint bigint")
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        run, f"doc_id {kind}, text_hash bigint, fingerprint bigint")
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS, task_leaves: int = TASK_LEAVES) -> DataFrame:
@@ -200,6 +201,18 @@ def _within_one(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return whole & (parent[nodes[:, 0]] == parent[nodes[:, 2]])
 
 
+def _with_groups(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The fingerprints of all rows, and `first`: the smallest row (doc_id, then text_hash) of each one's group."""
+    prints = fingerprints(documents, shingle_words).transform(checkpointed)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = prints.groupBy("fingerprint").agg(F.min(row).alias("smallest"))
+    groups = connected_components(near_links(prints, max_bits)).transform(checkpointed)
+    smallest = groups.join(distinct, groups.id == distinct.fingerprint).groupBy("component").agg(
+        F.min("smallest").alias("reached"))
+    named = distinct.join(groups, distinct.fingerprint == groups.id, "left").join(smallest, "component", "left")
+    return prints.join(named.select("fingerprint", F.coalesce("reached", "smallest").alias("first")), "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Per input row: doc_id, fingerprint (long) and component_id, the smallest doc_id it reaches by links.
 
@@ -207,18 +220,26 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     fingerprint zero and link like any other. Rows with a null doc_id get the component of their fingerprint but never
     name one; a component without any doc_id has a null component_id. An empty table gives an empty result.
     """
-    prints = fingerprints(documents, shingle_words).transform(checkpointed)
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    groups = connected_components(near_links(prints, max_bits)).transform(checkpointed)
-    smallest = groups.join(distinct, groups.id == distinct.fingerprint).groupBy("component").agg(
-        F.min("smallest").alias("reached"))
-    named = distinct.join(groups, distinct.fingerprint == groups.id, "left").join(smallest, "component", "left")
-    named = named.select("fingerprint", F.coalesce("reached", "smallest").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _with_groups(documents, shingle_words, max_bits).select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
 
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                         max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one row of each near-duplicate group: the one with the smallest doc_id.
 
-def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group; rows without a doc_id are kept."""
-    kept = near_duplicates(documents.select("doc_id", "text"), **settings).filter("doc_id = component_id")
-    return documents.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").unionByName(
-        documents.filter(F.col("doc_id").isNull()))
+    Rows that share a doc_id are told apart by their texts, and of rows that share both one is kept. A row without a
+    doc_id is kept only if no row of its group has one.
+    """
+    row = ["doc_id", "text_hash"]
+    found = _with_groups(documents, shingle_words, max_bits)
+    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col(
+        "first.text_hash"))).groupBy(*row).agg(F.count("*").alias("copies")).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "copies").transform(checkpointed)
+    hashed = documents.withColumn("_text", F.xxhash64("text"))
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        return hashed.join(some, hashed["_text"].eqNullSafe(some["_hash"]) & hashed.doc_id.eqNullSafe(some["_id"]),
+                           "left_semi")
+    once, repeated = rows_of(kept.filter("copies = 1")), rows_of(kept.filter("copies > 1"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "_text"])).select(*documents.columns)

@@ -33,7 +33,8 @@ def fit_on_sample(documents: DataFrame, picked: DataFrame, profile: Callable[[st
                   fit: Callable[[list, np.ndarray], object]) -> object:
     """Fit a model to the profiles of the picked documents; None if there are none.
 
-    `picked` has doc_id and label, and a bounded number of rows. One task fits the model, so only the model comes back.
+    `picked` has one row per doc_id with its label, and a bounded number of rows. Of rows that share a doc_id, one text
+    is learned from. One task fits the model, so only the model comes back.
     """
     def profiles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -48,8 +49,10 @@ def fit_on_sample(documents: DataFrame, picked: DataFrame, profile: Callable[[st
             model = pickle.dumps(fit([label for label, _ in rows], profiles))
             yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], names=["model"])
     label = picked.schema["label"].dataType.simpleString()
-    models = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("label", "text").mapInArrow(
-        profiles_of, f"label {label}, profile binary").repartition(1).mapInArrow(fitted, "model binary").collect()
+    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(
+        F.min("text").alias("text"))
+    models = texts.select("label", "text").mapInArrow(profiles_of, f"label {label}, profile binary").repartition(
+        1).mapInArrow(fitted, "model binary").collect()
     return pickle.loads(models[0].model) if models else None
 
 

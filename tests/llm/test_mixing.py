@@ -33,3 +33,13 @@ def test_odd_rows(spark):
     assert len(plan) == docs.count() and {r.doc_id: r.taken for r in plan}[1] == 0
     assert mix_plan(docs.filter("doc_id < 3")).agg({"taken": "sum"}).first()[0] == 0
     assert mix_plan(docs.limit(0)).count() == 0 and mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_documents_without_or_with_repeated_ids(spark):
+    rows = [(None, sentences(1, 9), "en", "a", "x"), (None, sentences(2, 7), "en", "a", "x"),
+            (7, sentences(3, 5), "en", None, "x"), (7, sentences(4, 31), "en", None, "x")]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    plan = mix_plan(docs, weights=(1.0,)).collect()
+    mixed = mixed_documents(docs, weights=(1.0,)).collect()
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in plan) == 52
+    assert {r.source for r in mixed} == {"a", None}

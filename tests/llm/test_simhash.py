@@ -59,3 +59,14 @@ def test_groups(spark):
     assert want[21] == want[22] == 20 and want[2] == want[3] == 1
     assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == set(want.values())
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Ids that repeat or are missing neither save a copy nor cost another text its row."""
+    a, b, c = sentences(11, 300), sentences(12, 300), sentences(13, 300)
+    rows = [(1, a), (1, a), (1, b), (2, b), (None, a), (None, c), (None, c), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", "x") for i, t in rows], DOCUMENT)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect() if r.text) == sorted([(1, a), (1, b), (0, c)])
+    assert [r.doc_id for r in kept.collect() if not r.text] == [3]

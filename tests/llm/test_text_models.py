@@ -38,3 +38,11 @@ def test_odd_rows(spark):
     assert score_quality(docs, labels).count() == docs.count() == score_quality(docs, labels.limit(0)).count()
     assert keep_good(docs, labels.limit(0)).columns == docs.columns
     assert predict_languages(docs.limit(0)).count() == 0 == score_quality(docs.limit(0), labels).count()
+
+
+def test_rows_that_share_an_id_are_judged_apart(spark, sf_mid):
+    docs, labels = read(spark, sf_mid, "documents"), read(spark, sf_mid, "labels")
+    ids = {q: docs.join(labels.filter(F.col("quality") == q), "doc_id").agg(F.min("doc_id")).first()[0] for q in (0, 1)}
+    bad = docs.filter(F.col("doc_id") == ids[0]).withColumn("doc_id", F.lit(ids[1]).cast("bigint"))
+    kept = keep_good(docs.unionByName(bad.select(*docs.columns)), labels).filter(F.col("doc_id") == ids[1]).collect()
+    assert [r.text for r in kept] == [docs.filter(F.col("doc_id") == ids[1]).first().text]
