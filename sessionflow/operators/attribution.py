@@ -39,11 +39,12 @@ def order_session_pairs(sessionized: DataFrame, summary: DataFrame,
 
     The order's own columns plus ``products`` and the session's summary columns
     prefixed ``s_``. Rows: one per (order, taken session), or one per order
-    without sessions.
+    without sessions. Sessions after a visitor's last order are left out before
+    the join: no order can take them, and they would all share one key.
     """
     orders = (sessionized.filter(F.col("is_order"))
               .select(*ORDER_COLUMNS, "products", F.col("epoch").alias("_epoch")))
-    sessions = summary.select(
+    sessions = summary.filter(F.col("session_epoch") < F.col("visitor_orders")).select(
         F.col("user_id").alias("_s_user"), F.col("session_epoch").alias("_s_epoch"),
         *[F.col(f.name).alias("s_" + f.name) for f in SESSION_ELEMENT.fields],
         F.col("session_seq").alias("s_session_seq"))

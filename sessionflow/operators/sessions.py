@@ -78,8 +78,8 @@ def sessionize(events: DataFrame, rules: SessionRules = ALL_RULES) -> DataFrame:
     Adds ``session_seq`` (1, 2, ... per visitor in walk order), ``session_id``
     (the first page view's id, null for a session holding only an order),
     ``session_start_ms``, ``is_session_start``, ``start_reason``, ``epoch`` (the
-    visitor's orders before the event), ``session_epoch`` (the epoch of the
-    session's first event), the first view's ``session_channel``,
+    visitor's orders before the event), ``visitor_orders`` (all its orders),
+    ``session_epoch`` (the epoch of the session's first event), the first view's ``session_channel``,
     ``session_campaign`` and ``session_landing_page``, and the snapshot metrics
     ``page_view_count`` (views of the session so far), ``duration_millis`` and
     ``duration_millis_delta``. Copies of one message (same partition and
@@ -148,6 +148,7 @@ def sessionize(events: DataFrame, rules: SessionRules = ALL_RULES) -> DataFrame:
         "session_id": F.col("_info.session_id"),
         "session_start_ms": F.col("_info.start_ms"),
         "epoch": F.col("_order_offset") + F.col("_orders_before"),
+        "visitor_orders": F.col("_visitor_orders"),
         "session_epoch": F.col("_info.epoch"),
         "session_channel": F.col("_info.channel"),
         "session_campaign": F.col("_info.campaign"),
@@ -216,6 +217,8 @@ def _stitch_chunks(ev: DataFrame, rules: SessionRules) -> DataFrame:
         "_seq_offset": F.coalesce(F.sum(F.col("_starts_first").cast("long") + F.col("_n_inner")).over(wu_before),
                                   F.lit(0).cast("long")),
         "_order_offset": F.coalesce(F.sum("_n_orders").over(wu_before), F.lit(0).cast("long")),
+        "_visitor_orders": F.sum("_n_orders").over(
+            wu.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         "_view_offset": F.coalesce(F.sum("_n_views").over(wu_before), F.lit(0).cast("long")),
         "_prev_view_in": F.max("_last_view_ts").over(wu_before),
     })
@@ -235,7 +238,7 @@ def _stitch_chunks(ev: DataFrame, rules: SessionRules) -> DataFrame:
     s = s.withColumns({"_first_info": first_info, "_end_info": end_info})
     s = s.withColumn("_carry_in", F.last("_end_info", ignorenulls=True).over(wu_before))
     return s.select("user_id", "_chunk", "_starts_first", "_first_info", "_carry_in", "_seq_offset",
-                    "_order_offset", "_view_offset", "_prev_view_in")
+                    "_order_offset", "_visitor_orders", "_view_offset", "_prev_view_in")
 
 
 # ---------------------------------------------------------------------------
@@ -290,6 +293,7 @@ def session_summary(sessionized: DataFrame) -> DataFrame:
         F.max(F.when(view, F.col("ts_ms"))).alias("session_end_ms"),
         F.max("session_id").alias("session_id"),
         F.max("session_epoch").alias("session_epoch"),
+        F.max("visitor_orders").alias("visitor_orders"),
         F.max(F.struct("session_channel", "session_campaign", "session_landing_page")).alias("_first"),
         F.max(F.col("is_order")).alias("closed_by_order"),
     )
@@ -300,7 +304,7 @@ def session_summary(sessionized: DataFrame) -> DataFrame:
                     F.col("_first.session_channel").alias("marketing_channel"),
                     F.col("_first.session_campaign").alias("campaign"),
                     F.col("_first.session_landing_page").alias("landing_page"),
-                    "closed_by_order", "session_epoch"))
+                    "closed_by_order", "session_epoch", "visitor_orders"))
 
 
 def session_cumulative_metrics(sessionized: DataFrame) -> DataFrame:

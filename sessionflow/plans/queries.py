@@ -146,7 +146,7 @@ def session_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _pipe(spark, folder).summary.drop("session_epoch")
+    return _pipe(spark, folder).summary.drop("session_epoch", "visitor_orders")
 
 
 def session_cumulative_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,6 +118,14 @@ def test_sessions_are_consumed_and_lookback_edge(spark):
     assert len(missed[0].sessions) == 0
 
 
+def test_sessions_after_the_last_order_join_nothing(spark):
+    rows = [view(0, "2025-03-01T10:00:00Z"), order(1, "2025-03-01T10:01:00Z", "o1"), view(2, "2025-03-05T10:00:00Z"),
+            view(3, "2025-03-06T10:00:00Z", key="v2")]
+    summary = session_summary(sessionize(events(spark, rows)))
+    assert sorted((r.user_id, r.session_epoch, r.visitor_orders) for r in summary.collect()) == [
+        ("v1", 0, 1), ("v1", 1, 1), ("v2", 0, 0)]
+
+
 def test_order_without_session_gets_name_based_id(spark):
     s = sessionize(events(spark, [order(0, "2025-03-01T10:00:00Z", "o1", products=3),
                                   order(1, "2025-03-02T10:00:00Z", "o2", products=0)]))
