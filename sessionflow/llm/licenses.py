@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sessionflow.config import checkpointed
 
 MIN_SIMILARITY = 0.7
-COMMON_TERM = 0.3
 
 # usual short notices by SPDX identifier
 NOTICES = {
@@ -31,11 +30,13 @@ def terms(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?![\p{L}\p{N}])", " ")), " +")
 
 
-def notice_scores(files: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
+def notice_scores(files: DataFrame, notices: Mapping[str, str] = NOTICES,
+                  min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Cosine similarity of the best line of each file with the best template: doc_id, licence and score.
 
-    Vectors are sparse: the terms of all templates, each weighed by ln(1 + files / files with the term) over all files.
-    Terms in over 30% of the files tell nothing and are left out. Ties go to the first licence in code-point order.
+    Vectors are sparse: the terms of all templates, each weighed by ln(1 + files / files with the term), which stays
+    positive for a term that every file has, times the same measure over the templates, so that words of many licences
+    never name one. Files below `min_similarity` are left out. Ties go to the first licence in code-point order.
     """
     session = files.sparkSession
     templates = session.createDataFrame(list(notices.items()), "licence string, notice string").select(
@@ -45,27 +46,48 @@ def notice_scores(files: DataFrame, notices: Mapping[str, str] = NOTICES) -> Dat
     n_files = files.count()
     seen = files.select(F.explode(F.filter(F.array_distinct(terms(F.col("text"))), lambda t: t.isin(vocabulary))).alias(
         "term")).groupBy("term").agg(F.count("*").alias("files"))
-    weights = templates.select("term").distinct().join(seen, "term", "left").fillna(0, ["files"]).filter(
-        F.col("files") <= COMMON_TERM * n_files).select(
-        "term", F.log1p(n_files / F.greatest("files", F.lit(1))).alias("weight")).transform(checkpointed)
-    telling = [r.term for r in weights.select("term").collect()]
+    weights = templates.groupBy("term").agg(F.count("*").alias("notices")).join(seen, "term", "left").select(
+        "term", (F.log1p(n_files / F.greatest(F.coalesce("files", F.lit(1)), F.lit(1)))
+                 * F.log1p(len(notices) / F.col("notices"))).alias("weight")).transform(checkpointed)
+    models = templates.join(weights, "term").select(
+        "licence", "term", (F.col("n") * F.col("weight")).alias("y")).transform(checkpointed)
+    needed = needed_terms(models, min_similarity)
 
     lines = files.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = lines.withColumn("words", F.filter(terms(F.col("words")), lambda t: t.isin(telling))).filter(
-        F.size("words") > 0)
+    lines = lines.withColumn("words", F.filter(terms(F.col("words")), lambda t: t.isin(vocabulary))).filter(
+        F.exists("words", lambda t: t.isin(needed)))
     one = ["doc_id", "line"]
     vectors = lines.select(*one, F.explode("words").alias("term")).groupBy(*one, "term").agg(F.count("*").alias("n"))
     vectors = vectors.join(F.broadcast(weights), "term").select(*one, "term", (F.col("n") * F.col("weight")).alias("x"))
-    models = templates.join(weights, "term").select("licence", "term", (F.col("n") * F.col("weight")).alias("y"))
     lengths = models.groupBy("licence").agg(F.sqrt(F.sum(F.col("y") ** 2)).alias("model_length"))
     norms = vectors.groupBy(*one).agg(F.sqrt(F.sum(F.col("x") ** 2)).alias("length"))
     scores = vectors.join(F.broadcast(models), "term").groupBy(*one, "licence").agg(
         F.sum(F.col("x") * F.col("y")).alias("dot")).join(norms, one).join(F.broadcast(lengths), "licence")
-    scores = scores.withColumn("score", F.col("dot") / (F.col("length") * F.col("model_length")))
-    best = scores.groupBy("doc_id").agg(F.min(F.struct((-F.round("score", 9)).alias("low"), "licence")).alias("best"))
+    scores = scores.withColumn("score", F.round(F.col("dot") / (F.col("length") * F.col("model_length")), 9))
+    best = scores.filter(F.col("score") >= min_similarity).groupBy("doc_id").agg(
+        F.min(F.struct((-F.col("score")).alias("low"), "licence")).alias("best"))
     return best.select("doc_id", "best.licence", (-F.col("best.low")).alias("score"))
 
 
+def needed_terms(models: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a line must have one to reach `min_similarity` with any template.
+
+    A line's similarity is at most the share of the template's length that lies in the terms they have in common, so
+    the lightest terms of a template that stay below that share together can't make a match.
+    """
+    by_licence: dict[str, list[tuple[float, str]]] = {}
+    for r in models.collect():
+        by_licence.setdefault(r.licence, []).append((r.y ** 2, r.term))
+    needed = set()
+    for weighed in by_licence.values():
+        light, bound = 0.0, (min_similarity - 1e-6) ** 2 * sum(y for y, _ in weighed)
+        for y, term in sorted(weighed):
+            light += y
+            if light >= bound:
+                needed.add(term)
+    return sorted(needed)
+
+
 def file_licences(files: DataFrame, notices: Mapping[str, str] = NOTICES,
                   min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Per input row: doc_id, path, licence, score, and `origin` ('notice', 'directory' or null).
@@ -75,7 +97,7 @@ def file_licences(files: DataFrame, notices: Mapping[str, str] = NOTICES,
     of several in one directory the most similar counts. Whole texts are searched. Null texts state nothing, null
     paths inherit nothing, and rows that share a doc_id share their best notice.
     """
-    stated = notice_scores(files.select("doc_id", "text"), notices).filter(F.col("score") >= min_similarity)
+    stated = notice_scores(files.select("doc_id", "text"), notices, min_similarity)
     name = F.substring_index("path", "/", -1)
     directory = F.when(F.instr("path", "/") > 0, F.regexp_replace("path", "/[^/]*$", "")).otherwise(
         F.when(F.col("path").isNotNull(), ""))

@@ -15,3 +15,13 @@ def test_own_and_inherited_licences(spark):
     assert rows[3] == ("MIT", "directory") and rows[5] == ("GPL-3.0", "directory")
     assert {rows[i] for i in (6, 7, 8, 9, 10, *range(100, 140))} == {(None, None)}
     assert file_licences(df.limit(0)).count() == 0
+
+
+def test_a_header_that_every_file_has(spark):
+    rows = [(i, f"# {MIT}\ncode {i}", f"p/{i}.py") for i in range(3)] + [(3, f"{MIT}\nSee the terms under the license", "LICENSE")]
+    for df in (spark.createDataFrame(rows, "doc_id bigint, text string, path string"),
+               spark.createDataFrame(rows[:1], "doc_id bigint, text string, path string")):
+        assert {(r.licence, r.origin) for r in file_licences(df).collect()} == {("MIT", "notice")}
+    plain = [(4, "limitations under the license", "q/x.py")]
+    found = file_licences(spark.createDataFrame(rows[:3] + plain, "doc_id bigint, text string, path string"))
+    assert {r.doc_id: r.licence for r in found.collect()} == {0: "MIT", 1: "MIT", 2: "MIT", 4: None}
