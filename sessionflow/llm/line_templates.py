@@ -10,7 +10,6 @@ from sessionflow.config import checkpointed
 MIN_DOCUMENTS = 10
 LEADING_TOKENS = 3
 SIMILARITY = 0.8
-TEMPLATES_PER_LEAF = 3
 BROADCAST_ROWS = 200_000
 FIELD = "<*>"
 
@@ -33,48 +32,84 @@ def similarity(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
 
 
+def near_keys(line: Column, leading_tokens: int, min_similarity: float) -> Column:
+    """Hashes of parts of a line; two lines of a leaf that share `min_similarity` of their tokens share a part.
+
+    The tokens behind the leading ones are cut into one part more than there may be differing tokens.
+    """
+    tokens = F.split(line, " ")
+    parts = F.floor(F.size(tokens) * (1 - min_similarity) + 1e-6).cast("int") + 1
+    rest = F.greatest(F.size(tokens) - leading_tokens, F.lit(0))
+    edge = lambda i: F.floor(i * rest / parts).cast("int")
+    return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.xxhash64(
+        i, F.slice(tokens, edge(i) + leading_tokens + 1, edge(i + 1) - edge(i))))
+
+
 def line_templates(lines: DataFrame, min_similarity: float = SIMILARITY,
-                   per_leaf: int = TEMPLATES_PER_LEAF) -> DataFrame:
-    """Map distinct masked lines (columns leaf, line, documents) to the template they belong to: line, template.
+                   leading_tokens: int = LEADING_TOKENS) -> DataFrame:
+    """Map masked lines to the template they belong to, as hashes: line, template. Lines not listed are their own.
+
+    `lines` has the distinct lines: leaf, text, line (its hash), documents, and `needed`, the number of documents from
+    which a template matters. A frequent line becomes a template and takes the lines of its leaf that share
+    `min_similarity` of its tokens place by place; their other tokens are variable fields. That goes on with the lines
+    left over until none of them has enough similar ones to reach `needed`.
 
-    In every leaf the most frequent line becomes a template and takes the lines that share `min_similarity` of its
-    tokens place by place; their other tokens are variable fields. That is done `per_leaf` times with the lines left
-    over. Any line that still has no template is its own.
+    Similar lines share a key. In each round those lines become templates that are the most frequent under all their
+    keys, so no two of them are similar, and every line meets at most one template for each key.
     """
-    left, found = lines.withColumn("template", F.lit(None).cast("string")), None
-    for _ in range(per_leaf):
-        open_ = F.col("template").isNull()
-        seeds = left.filter(open_).groupBy("leaf").agg(F.max(F.struct("documents", "line")).alias("seed"))
-        seeds = _small(seeds.select("leaf", F.col("seed.line").alias("seed")))
-        left = left.join(seeds, "leaf", "left").withColumn(
-            "template", F.when(open_ & (similarity(F.col("line"), F.col("seed")) >= min_similarity),
-                               F.col("seed")).otherwise(F.col("template"))).drop("seed")
-    return left.select("line", F.coalesce("template", "line").alias("template"))
+    session = lines.sparkSession
+    keys = lines.select("line", "documents", "needed", "leaf", F.explode(
+        near_keys(F.col("text"), leading_tokens, min_similarity)).alias("part")).select(
+        "line", "documents", "needed", F.xxhash64("leaf", "part").alias("key"))
+    texts = lines.select("line", "text")
+    found = session.createDataFrame([], "line bigint, template bigint")
+    while True:
+        # at most `reach` documents can have a line similar to this one
+        shared = keys.groupBy("key").agg(F.sum("documents").alias("all"), F.count("*").alias("n")).filter("n > 1")
+        keys = keys.join(shared.select("key", "all"), "key").transform(checkpointed)
+        able = keys.groupBy("line").agg((F.first("documents") + F.sum(F.col("all") - F.col("documents"))).alias(
+            "reach"), F.first("needed").alias("needed")).filter("reach >= needed").select("line")
+        able = keys.join(_small(able), "line", "left_semi")
+        first = _small(able.groupBy("key").agg(F.max(F.struct("documents", "line")).alias("first")))
+        if first.isEmpty():
+            return found
+        seeds = able.join(first, "key").groupBy("line").agg(
+            F.bool_and(F.col("first.line") == F.col("line")).alias("leads")).filter("leads").select("line")
+        seeds = _small(first.join(_small(seeds), F.col("first.line") == F.col("line"), "left_semi"))
+        pairs = keys.join(seeds, "key").select("line", "first").distinct()
+        pairs = pairs.join(texts, "line").join(
+            texts.select(F.col("line").alias("seed"), F.col("text").alias("seed_text")), F.col("first.line") == F.col("seed"))
+        taken = pairs.filter(similarity(F.col("text"), F.col("seed_text")) >= min_similarity).groupBy("line").agg(
+            F.max("first").alias("first")).select("line", F.col("first.line").alias("template"))
+        taken = _small(taken)
+        found = found.unionByName(taken)
+        keys = keys.drop("all").join(taken, "line", "left_anti")
 
 
 def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, leading_tokens: int = LEADING_TOKENS,
-                    **tree) -> DataFrame:
+                    min_similarity: float = SIMILARITY) -> DataFrame:
     """Per document, the hashes of masked lines that it repeats from an earlier one: doc_id and `repeats`.
 
     A template recurs if at least `min_documents` documents have a line of it. The document with the smallest doc_id
     keeps its lines, so that no text is lost entirely.
     """
     lines = documents.filter(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", masked(F.col("line")).alias("line"))
-    lines = lines.filter(F.col("line").rlike("[^<*> ]")).withColumn(
-        "leaf", leaf_of(F.col("line"), leading_tokens))
-    leaves = lines.groupBy("leaf").count().filter(F.col("count") >= min_documents).select("leaf")
-    held = lines.join(_small(leaves), "leaf", "left_semi").select("leaf", "line", "doc_id").distinct()
+        "doc_id", F.explode(F.split("text", "\n")).alias("text")).select("doc_id", masked(F.col("text")).alias("text"))
+    lines = lines.filter(F.col("text").rlike("[^<*> ]")).withColumn(
+        "leaf", leaf_of(F.col("text"), leading_tokens)).withColumn("needed", F.lit(min_documents))
+    leaves = lines.groupBy("leaf", "needed").count().filter(F.col("count") >= F.col("needed")).select("leaf")
+    held = lines.join(_small(leaves), "leaf", "left_semi").withColumn("line", F.xxhash64("text")).distinct()
     held = held.transform(checkpointed)
-    distinct = held.groupBy("leaf", "line").agg(F.count("*").alias("documents"))
-    templates = line_templates(distinct, **tree)
-    held = held.select("doc_id", "line").join(templates, "line").select(
-        "doc_id", F.xxhash64("line").alias("line"), F.xxhash64("template").alias("template")).transform(checkpointed)
+    distinct = held.groupBy("leaf", "line", "needed").agg(
+        F.first("text").alias("text"), F.count("*").alias("documents")).transform(checkpointed)
+    templates = _small(line_templates(distinct, min_similarity, leading_tokens))
+    held = held.select("doc_id", "line", "needed").join(templates, "line", "left").withColumn(
+        "template", F.coalesce("template", "line")).transform(checkpointed)
     # one template may be in most documents: they are counted by (template, document) first
-    recurring = held.select("template", "doc_id").distinct().groupBy("template").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("documents")).filter(F.col("documents") >= min_documents)
-    return held.join(_small(recurring), "template").filter("doc_id > first").groupBy("doc_id").agg(
-        F.collect_set("line").alias("repeats"))
+    recurring = held.select("template", "needed", "doc_id").distinct().groupBy("template", "needed").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("documents")).filter("documents >= needed")
+    return held.join(_small(recurring.select("template", "first")), "template").filter("doc_id > first").groupBy(
+        "doc_id").agg(F.collect_set("line").alias("repeats"))
 
 
 def _small(table: DataFrame) -> DataFrame:

@@ -23,3 +23,13 @@ def test_different_lines_of_one_leaf_stay(spark):
                                   for i in range(20)], DOCUMENT)
     assert {r.n_dropped for r in drop_recurring_lines(docs, min_documents=3).collect()} == {0}
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_a_template_forms_beside_more_frequent_lines_of_its_leaf(spark):
+    names = [f"{a}{b}" for a in "abcdefgh" for b in "klm"]
+    fixed = ["This page was " + " ".join([w] * 3) for w in ("red", "green", "blue", "white")]
+    docs = spark.createDataFrame(
+        [(i, f"This page was written by {name}", "en", "s", "x") for i, name in enumerate(names)]
+        + [(100 + 10 * k + i, line, "en", "s", "x") for k, line in enumerate(fixed) for i in range(4)], DOCUMENT)
+    found = {r.doc_id: r.n_dropped for r in drop_recurring_lines(docs, min_documents=10).collect()}
+    assert found == {i: int(0 < i < len(names)) for i in found}
