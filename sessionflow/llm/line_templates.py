@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sessionflow.config import checkpointed
 
 MIN_DOCUMENTS = 10
+FULL_WORDS = 10
 LEADING_TOKENS = 3
 SIMILARITY = 0.8
 BROADCAST_ROWS = 200_000
@@ -32,17 +33,31 @@ def similarity(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
 
 
+def documents_needed(words: Column, min_documents: int, n_documents: int) -> Column:
+    """The number of documents from which a line of so many words recurs.
+
+    From FULL_WORDS words on, fewer documents do for longer lines, and two for five times that length. Chance makes
+    very short lines recur, so they need a share of all documents: 1% for one word, and a tenth of it for each word more.
+    """
+    return F.when(words > FULL_WORDS, F.greatest(F.lit(min(2, min_documents)), F.ceil(
+        min_documents * FULL_WORDS / words))).otherwise(F.greatest(F.lit(min_documents), F.ceil(
+            n_documents * F.pow(F.lit(10.0), -1 - words)))).cast("long")
+
+
 def near_keys(line: Column, leading_tokens: int, min_similarity: float) -> Column:
     """Hashes of parts of a line; two lines of a leaf that share `min_similarity` of their tokens share a part.
 
     The tokens behind the leading ones are cut into one part more than there may be differing tokens.
     """
-    tokens = F.split(line, " ")
-    parts = F.floor(F.size(tokens) * (1 - min_similarity) + 1e-6).cast("int") + 1
-    rest = F.greatest(F.size(tokens) - leading_tokens, F.lit(0))
-    edge = lambda i: F.floor(i * rest / parts).cast("int")
-    return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.xxhash64(
-        i, F.slice(tokens, edge(i) + leading_tokens + 1, edge(i + 1) - edge(i))))
+    def keys(tokens: Column) -> Column:
+        parts = F.floor(F.size(tokens) * (1 - min_similarity) + 1e-6).cast("int") + 1
+        rest = F.greatest(F.size(tokens) - leading_tokens, F.lit(0))
+        edge = lambda i: F.floor(i * rest / parts).cast("int")
+        return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.xxhash64(
+            i, F.slice(tokens, edge(i) + leading_tokens + 1, edge(i + 1) - edge(i))))
+
+    # as a lambda's variable the line is split once, not for every part
+    return F.get(F.transform(F.array(F.split(line, " ")), keys), F.lit(0))
 
 
 def line_templates(lines: DataFrame, min_similarity: float = SIMILARITY,
@@ -58,9 +73,12 @@ def line_templates(lines: DataFrame, min_similarity: float = SIMILARITY,
     keys, so no two of them are similar, and every line meets at most one template for each key.
     """
     session = lines.sparkSession
+    # a leaf with one line has nothing to group
+    leaves = lines.groupBy("leaf").count().filter("count > 1").select("leaf")
+    lines = lines.join(_small(leaves), "leaf", "left_semi")
     keys = lines.select("line", "documents", "needed", "leaf", F.explode(
         near_keys(F.col("text"), leading_tokens, min_similarity)).alias("part")).select(
-        "line", "documents", "needed", F.xxhash64("leaf", "part").alias("key"))
+        "line", "documents", "needed", F.xxhash64("leaf", "part").alias("key")).transform(checkpointed)
     texts = lines.select("line", "text")
     found = session.createDataFrame([], "line bigint, template bigint")
     while True:
@@ -88,28 +106,38 @@ def line_templates(lines: DataFrame, min_similarity: float = SIMILARITY,
 
 def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, leading_tokens: int = LEADING_TOKENS,
                     min_similarity: float = SIMILARITY) -> DataFrame:
-    """Per document, the hashes of masked lines that it repeats from an earlier one: doc_id and `repeats`.
+    """Per document, the hashes of masked lines that it repeats from an earlier one: doc_id, `repeats` and others.
 
-    A template recurs if at least `min_documents` documents have a line of it. The document with the smallest doc_id
-    keeps its lines, so that no text is lost entirely.
+    A template recurs if as many documents have a line of it as `documents_needed` says. `repeats` has the lines of
+    those in at least `min_documents` documents, and `passages` those in fewer. `repeated_size` and `shared_size` are
+    the characters of the document's lines in templates of at least `min_documents` documents and of 2 or more below
+    that. The document with the smallest doc_id keeps its lines, so that no text is lost entirely.
     """
     lines = documents.filter(F.col("doc_id").isNotNull()).select(
         "doc_id", F.explode(F.split("text", "\n")).alias("text")).select("doc_id", masked(F.col("text")).alias("text"))
-    lines = lines.filter(F.col("text").rlike("[^<*> ]")).withColumn(
-        "leaf", leaf_of(F.col("text"), leading_tokens)).withColumn("needed", F.lit(min_documents))
-    leaves = lines.groupBy("leaf", "needed").count().filter(F.col("count") >= F.col("needed")).select("leaf")
+    lines = lines.filter(F.col("text").rlike("[^<*> ]")).withColumn("leaf", leaf_of(F.col("text"), leading_tokens))
+    leaves = lines.groupBy("leaf").count().filter("count > 1").select("leaf")
     held = lines.join(_small(leaves), "leaf", "left_semi").withColumn("line", F.xxhash64("text")).distinct()
     held = held.transform(checkpointed)
-    distinct = held.groupBy("leaf", "line", "needed").agg(
-        F.first("text").alias("text"), F.count("*").alias("documents")).transform(checkpointed)
+    words = F.size(F.split("text", " "))
+    distinct = held.groupBy("leaf", "line").agg(F.first("text").alias("text"), F.count("*").alias("documents"))
+    distinct = distinct.withColumn("needed", documents_needed(words, min_documents, documents.count())).transform(
+        checkpointed)
     templates = _small(line_templates(distinct, min_similarity, leading_tokens))
-    held = held.select("doc_id", "line", "needed").join(templates, "line", "left").withColumn(
-        "template", F.coalesce("template", "line")).transform(checkpointed)
+    templates = distinct.select("line", "needed", F.char_length("text").alias("size")).join(templates, "line", "left")
+    templates = templates.withColumn("template", F.coalesce("template", "line"))
+    held = held.select("doc_id", "line").join(templates, "line").transform(checkpointed)
     # one template may be in most documents: they are counted by (template, document) first
-    recurring = held.select("template", "needed", "doc_id").distinct().groupBy("template", "needed").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("documents")).filter("documents >= needed")
-    return held.join(_small(recurring.select("template", "first")), "template").filter("doc_id > first").groupBy(
-        "doc_id").agg(F.collect_set("line").alias("repeats"))
+    recurring = held.select("template", "doc_id").distinct().groupBy("template").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("documents")).filter("documents > 1")
+    common = F.col("documents") >= min_documents
+    recurs = F.col("documents") >= F.col("needed")
+    return held.join(_small(recurring), "template").filter("doc_id > first").groupBy("doc_id").agg(
+        F.collect_set(F.when(common & recurs, F.col("line"))).alias("repeats"),
+        F.collect_set(F.when(~common & recurs, F.col("line"))).alias("passages"),
+        F.coalesce(F.sum(F.when(common, F.col("size"))), F.lit(0)).alias("repeated_size"),
+        F.coalesce(F.sum(F.when(~common, F.col("size"))), F.lit(0)).alias("shared_size")).filter(
+        (F.size("repeats") > 0) | (F.size("passages") > 0))
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -121,13 +149,18 @@ def _small(table: DataFrame) -> DataFrame:
 def drop_recurring_lines(documents: DataFrame, **settings) -> DataFrame:
     """The documents without the lines whose template recurs; adds n_lines and n_dropped.
 
+    A document that shares most of its other text with fewer than `min_documents` documents is a copy, not a holder of
+    recurring passages: of it only lines in at least that many documents are dropped, so that no fragment is left.
     Blank lines and lines of variable fields alone are never dropped. Null texts stay null and have no lines, rows
     without a doc_id stay as they are, and rows that share a doc_id count as one document. Input columns named n_lines
     or n_dropped are replaced.
     """
     columns = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    repeats = recurring_lines(documents.select("doc_id", "text"), **settings).withColumnRenamed("repeats", "_repeats")
-    found = documents.select(*columns).join(repeats, "doc_id", "left")
+    repeats = recurring_lines(documents.select("doc_id", "text"), **settings)
+    repeats = repeats.select("doc_id", F.struct(*[c for c in repeats.columns if c != "doc_id"]).alias("_found"))
+    copy = 2 * F.col("_found.shared_size") > F.char_length("text") - F.col("_found.repeated_size")
+    found = documents.select(*columns).join(repeats, "doc_id", "left").withColumn("_repeats", F.when(
+        copy, F.col("_found.repeats")).otherwise(F.array_union("_found.repeats", "_found.passages")))
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_repeats", F.xxhash64(masked(line))))
     found = found.withColumn("_kept", F.when(F.col("_repeats").isNotNull(), kept))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))

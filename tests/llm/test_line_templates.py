@@ -33,3 +33,16 @@ def test_a_template_forms_beside_more_frequent_lines_of_its_leaf(spark):
         + [(100 + 10 * k + i, line, "en", "s", "x") for k, line in enumerate(fixed) for i in range(4)], DOCUMENT)
     found = {r.doc_id: r.n_dropped for r in drop_recurring_lines(docs, min_documents=10).collect()}
     assert found == {i: int(0 < i < len(names)) for i in found}
+
+
+def test_long_passages_need_few_documents_and_single_words_a_share(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")  # tokens with digits would count as variable fields
+    text = lambda seed, words: sentences(seed, words).translate(letters)
+    passage, whole = text(1, 60), text(2, 90)
+    rows = [(i, text(100 + i, 80) + ("\nThe." if i % 100 == 0 else "") + ("\nMenu" if i % 20 == 0 else ""))
+            for i in range(1, 2001)]
+    rows += [(3001, f"{text(3, 80)}\n{passage}"), (3002, f"{text(4, 80)}\n{passage}"),
+             (3003, f"{whole}\nfirst copy"), (3004, f"{whole}\nsecond copy")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.n_dropped for r in drop_recurring_lines(docs).collect() if r.n_dropped}
+    assert found == {3002: 1} | {i: 1 for i in range(40, 2001, 20)}
