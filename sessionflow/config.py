@@ -97,3 +97,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
         base = base[len("file:"):]
     path = os.path.join(base, "sessionflow", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once, write it as Parquet below the checkpoint folder, and read that from now on.
+
+    Readers skip the columns they don't need; the order and partitioning of the rows are lost.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
