@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.config import checkpointed
+from sessionflow.config import stored
 
 MIN_DOCUMENTS = 10
 FULL_WORDS = 10
@@ -27,12 +27,6 @@ def leaf_of(line: Column, leading_tokens: int) -> Column:
     return F.xxhash64(spaces, F.substring_index(line, " ", leading_tokens))
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """Share of places at which two lines of a leaf have the same token."""
-    a, b = F.split(a, " "), F.split(b, " ")
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
-
-
 def documents_needed(words: Column, min_documents: int, n_documents: int) -> Column:
     """The number of documents from which a line of so many words recurs.
 
@@ -44,64 +38,34 @@ def documents_needed(words: Column, min_documents: int, n_documents: int) -> Col
             n_documents * F.pow(F.lit(10.0), -1 - words)))).cast("long")
 
 
-def near_keys(line: Column, leading_tokens: int, min_similarity: float) -> Column:
-    """Hashes of parts of a line; two lines of a leaf that share `min_similarity` of their tokens share a part.
-
-    The tokens behind the leading ones are cut into one part more than there may be differing tokens.
-    """
-    def keys(tokens: Column) -> Column:
-        parts = F.floor(F.size(tokens) * (1 - min_similarity) + 1e-6).cast("int") + 1
-        rest = F.greatest(F.size(tokens) - leading_tokens, F.lit(0))
-        edge = lambda i: F.floor(i * rest / parts).cast("int")
-        return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.xxhash64(
-            i, F.slice(tokens, edge(i) + leading_tokens + 1, edge(i + 1) - edge(i))))
-
-    # as a lambda's variable the line is split once, not for every part
-    return F.get(F.transform(F.array(F.split(line, " ")), keys), F.lit(0))
-
-
-def line_templates(lines: DataFrame, min_similarity: float = SIMILARITY,
-                   leading_tokens: int = LEADING_TOKENS) -> DataFrame:
+def line_templates(lines: DataFrame, min_similarity: float = SIMILARITY) -> DataFrame:
     """Map masked lines to the template they belong to, as hashes: line, template. Lines not listed are their own.
 
-    `lines` has the distinct lines: leaf, text, line (its hash), documents, and `needed`, the number of documents from
-    which a template matters. A frequent line becomes a template and takes the lines of its leaf that share
-    `min_similarity` of its tokens place by place; their other tokens are variable fields. That goes on with the lines
-    left over until none of them has enough similar ones to reach `needed`.
+    `lines` has distinct lines: leaf, line (hash), text, documents, and `needed`, the number of documents from which a
+    template matters. A token that fewer documents have at its place of the leaf is a variable field. A line's other
+    tokens are its template, and so are these but one, as a field's value may be frequent too. Of those that keep
+    `min_similarity` of the line's tokens, the template with most documents counts.
 
-    Similar lines share a key. In each round those lines become templates that are the most frequent under all their
-    keys, so no two of them are similar, and every line meets at most one template for each key.
+    A template is known by the exclusive or of its tokens' hashes, so no texts or pairs of lines are compared.
     """
-    session = lines.sparkSession
-    # a leaf with one line has nothing to group
-    leaves = lines.groupBy("leaf").count().filter("count > 1").select("leaf")
-    lines = lines.join(_small(leaves), "leaf", "left_semi")
-    keys = lines.select("line", "documents", "needed", "leaf", F.explode(
-        near_keys(F.col("text"), leading_tokens, min_similarity)).alias("part")).select(
-        "line", "documents", "needed", F.xxhash64("leaf", "part").alias("key")).transform(checkpointed)
-    texts = lines.select("line", "text")
-    found = session.createDataFrame([], "line bigint, template bigint")
-    while True:
-        # at most `reach` documents can have a line similar to this one
-        shared = keys.groupBy("key").agg(F.sum("documents").alias("all"), F.count("*").alias("n")).filter("n > 1")
-        keys = keys.join(shared.select("key", "all"), "key").transform(checkpointed)
-        able = keys.groupBy("line").agg((F.first("documents") + F.sum(F.col("all") - F.col("documents"))).alias(
-            "reach"), F.first("needed").alias("needed")).filter("reach >= needed").select("line")
-        able = keys.join(_small(able), "line", "left_semi")
-        first = _small(able.groupBy("key").agg(F.max(F.struct("documents", "line")).alias("first")))
-        if first.isEmpty():
-            return found
-        seeds = able.join(first, "key").groupBy("line").agg(
-            F.bool_and(F.col("first.line") == F.col("line")).alias("leads")).filter("leads").select("line")
-        seeds = _small(first.join(_small(seeds), F.col("first.line") == F.col("line"), "left_semi"))
-        pairs = keys.join(seeds, "key").select("line", "first").distinct()
-        pairs = pairs.join(texts, "line").join(
-            texts.select(F.col("line").alias("seed"), F.col("text").alias("seed_text")), F.col("first.line") == F.col("seed"))
-        taken = pairs.filter(similarity(F.col("text"), F.col("seed_text")) >= min_similarity).groupBy("line").agg(
-            F.max("first").alias("first")).select("line", F.col("first.line").alias("template"))
-        taken = _small(taken)
-        found = found.unionByName(taken)
-        keys = keys.drop("all").join(taken, "line", "left_anti")
+    tokens = lines.select("leaf", "line", "documents", "needed", F.posexplode(F.split("text", " "))).select(
+        "line", "documents", "needed", F.xxhash64("leaf", "pos", "col").alias("token")).transform(stored)
+    frequent = tokens.groupBy("token").agg(F.sum("documents").alias("all"), F.first("needed").alias("needed")).filter(
+        "all >= needed").select("token")
+    fixed = tokens.join(_small(frequent), "token").groupBy("line").agg(
+        F.collect_list("token").alias("tokens"), F.bit_xor("token").alias("whole"))
+    fixed = fixed.join(lines.select("line", "leaf", "documents", "needed", F.size(F.split("text", " ")).alias(
+        "words")), "line")
+    one_less = F.explode(F.concat(F.array(F.lit(None).cast("long")), "tokens")).alias("left_out")
+    found = fixed.select("line", "leaf", "documents", "needed", "words", "whole", F.size("tokens").alias("n"), one_less)
+    n = F.col("n") - F.col("left_out").isNotNull().cast("int")
+    found = found.withColumn("n", n).filter(F.col("n") >= min_similarity * F.col("words")).select(
+        "line", "documents", "needed", "n", F.xxhash64("leaf", "n", F.col("whole").bitwiseXOR(
+            F.coalesce("left_out", F.lit(0)))).alias("template")).transform(stored)
+    sizes = found.groupBy("template").agg(F.sum("documents").alias("all"), F.first("needed").alias("needed")).filter(
+        "all >= needed").select("template", "all")
+    return found.join(_small(sizes), "template").groupBy("line").agg(
+        F.max(F.struct("all", "n", "template")).alias("best")).select("line", "best.template")
 
 
 def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, leading_tokens: int = LEADING_TOKENS,
@@ -112,21 +76,31 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, le
     those in at least `min_documents` documents, and `passages` those in fewer. `repeated_size` and `shared_size` are
     the characters of the document's lines in templates of at least `min_documents` documents and of 2 or more below
     that. The document with the smallest doc_id keeps its lines, so that no text is lost entirely.
+
+    Lines travel as hashes. Only leaves that hold different lines, and enough of them, need the texts.
     """
-    lines = documents.filter(F.col("doc_id").isNotNull()).select(
+    texts = documents.filter(F.col("doc_id").isNotNull()).select(
         "doc_id", F.explode(F.split("text", "\n")).alias("text")).select("doc_id", masked(F.col("text")).alias("text"))
-    lines = lines.filter(F.col("text").rlike("[^<*> ]")).withColumn("leaf", leaf_of(F.col("text"), leading_tokens))
-    leaves = lines.groupBy("leaf").count().filter("count > 1").select("leaf")
-    held = lines.join(_small(leaves), "leaf", "left_semi").withColumn("line", F.xxhash64("text")).distinct()
-    held = held.transform(checkpointed)
-    words = F.size(F.split("text", " "))
-    distinct = held.groupBy("leaf", "line").agg(F.first("text").alias("text"), F.count("*").alias("documents"))
-    distinct = distinct.withColumn("needed", documents_needed(words, min_documents, documents.count())).transform(
-        checkpointed)
-    templates = _small(line_templates(distinct, min_similarity, leading_tokens))
-    templates = distinct.select("line", "needed", F.char_length("text").alias("size")).join(templates, "line", "left")
-    templates = templates.withColumn("template", F.coalesce("template", "line"))
-    held = held.select("doc_id", "line").join(templates, "line").transform(checkpointed)
+    texts = texts.filter(F.col("text").rlike("[^<*> ]")).withColumn("leaf", leaf_of(F.col("text"), leading_tokens))
+    words = F.char_length("text") - F.char_length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    needed = documents_needed(words, min_documents, documents.count())
+    line = F.xxhash64("text").alias("line")
+    held = texts.select("doc_id", "leaf", line, needed.alias("needed"), F.char_length("text").alias("size")).transform(
+        stored)
+
+    leaves = held.groupBy("leaf").agg(
+        F.count("*").alias("rows"), F.min("line").alias("low"), F.max("line").alias("high"),
+        F.first("needed").alias("needed")).filter("rows > 1").transform(stored)
+    held = held.join(_small(leaves.select("leaf")), "leaf", "left_semi")
+    mixed = _small(leaves.filter("rows >= needed and low < high").select("leaf"))
+    several = texts.join(mixed, "leaf", "left_semi").groupBy("leaf", line).agg(F.first("text").alias("text"))
+    counts = held.join(mixed, "leaf", "left_semi").select("line", "needed", "doc_id").distinct().groupBy(
+        "line", "needed").agg(F.count("*").alias("documents"))
+    templates = _small(line_templates(several.join(counts, "line").transform(stored), min_similarity))
+
+    held = held.join(templates, "line", "left").select(
+        "doc_id", "line", "needed", "size", F.coalesce("template", "line").alias("template")).distinct().transform(
+        stored)
     # one template may be in most documents: they are counted by (template, document) first
     recurring = held.select("template", "doc_id").distinct().groupBy("template").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("documents")).filter("documents > 1")
@@ -142,8 +116,8 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, le
 
 def _small(table: DataFrame) -> DataFrame:
     """The stored table, to be broadcast if it is small enough; Spark plans a shuffled join otherwise."""
-    stored = table.transform(checkpointed)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    table = table.transform(stored)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def drop_recurring_lines(documents: DataFrame, **settings) -> DataFrame:
@@ -156,15 +130,20 @@ def drop_recurring_lines(documents: DataFrame, **settings) -> DataFrame:
     or n_dropped are replaced.
     """
     columns = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    repeats = recurring_lines(documents.select("doc_id", "text"), **settings)
-    repeats = repeats.select("doc_id", F.struct(*[c for c in repeats.columns if c != "doc_id"]).alias("_found"))
-    copy = 2 * F.col("_found.shared_size") > F.char_length("text") - F.col("_found.repeated_size")
-    found = documents.select(*columns).join(repeats, "doc_id", "left").withColumn("_repeats", F.when(
-        copy, F.col("_found.repeats")).otherwise(F.array_union("_found.repeats", "_found.passages")))
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_repeats", F.xxhash64(masked(line))))
-    found = found.withColumn("_kept", F.when(F.col("_repeats").isNotNull(), kept))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
-    return found.select(
-        *[F.coalesce(F.array_join("_kept", "\n"), "text").alias(c) if c == "text" else F.col(c) for c in columns],
-        n_lines.alias("n_lines"),
-        F.when(F.col("_kept").isNotNull(), n_lines - F.size("_kept")).otherwise(0).alias("n_dropped"))
+    found = recurring_lines(documents.select("doc_id", "text"), **settings)
+    copy = 2 * F.col("shared_size") > F.char_length("row.text") - F.col("repeated_size")
+    lines = F.when(copy, F.col("repeats")).otherwise(F.array_union("repeats", "passages"))
+    rows = documents.select("doc_id", F.struct(*columns).alias("row")).join(_small(found), "doc_id", "left").select(
+        "row", lines.alias("lines"))
+    split = F.split("row.text", "\n")
+    kept = F.filter(split, lambda line: ~F.array_contains("lines", F.xxhash64(masked(line))))
+    n_lines = F.coalesce(F.size(split), F.lit(0))
+    # as a generated row, the result is computed once, whatever callers filter or derive from it
+    done = F.when(F.col("lines").isNull(), F.struct(
+        F.col("row.text").alias("text"), n_lines.alias("n_lines"), F.lit(0).alias("n_dropped"))).otherwise(F.get(
+            F.transform(F.array(kept), lambda k: F.struct(
+                F.array_join(k, "\n").alias("text"), n_lines.alias("n_lines"),
+                (n_lines - F.size(k)).alias("n_dropped"))), F.lit(0)))
+    done = rows.select("row", F.explode(F.array(done)).alias("done"))
+    return done.select(*[F.col("done.text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns],
+                       "done.n_lines", "done.n_dropped")
