@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_id, line_templates, mixing, quality, simhash, vector_search
+from . import decontamination, language_id, line_templates, minhash, mixing, quality, simhash, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,9 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
     """Every document's text without the lines that recur across documents."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(documents)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its distinct 4-word shingles, the smallest doc_id it reaches by links, and whether it is that one."""
+    found = minhash.near_duplicates(table(spark, folder, "documents"), shingle_words=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
