@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_id, line_templates, minhash, mixing, quality, simhash, vector_search
+from . import (
+    collocations,
+    decontamination,
+    language_id,
+    line_templates,
+    minhash,
+    mixing,
+    quality,
+    simhash,
+    vector_search,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +73,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its distinct 4-word shingles, the smallest doc_id it reaches by links, and whether it is that one."""
     found = minhash.near_duplicates(table(spark, folder, "documents"), shingle_words=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2000 phrases of 2 to 5 words that keep together most, of those with 100 occurrences or more."""
+    return collocations.collocations(table(spark, folder, "documents"))
