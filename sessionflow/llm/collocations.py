@@ -17,6 +17,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 FILTER_BITS = 26
+COUNTED_BITS = 40
 CHUNK_BYTES = 2_000_000
 HELD_ROWS = 2_000_000
 COMPARED_BYTES = 64
@@ -96,7 +97,8 @@ def frequent_sequences(documents: DataFrame, lengths: range, allowed: np.ndarray
     """A bit field in which the fingerprint of every sequence with at least `min_count` occurrences is set.
 
     Only sequences are counted whose parts of `lengths.start - 1` words are all set in `allowed`. The field has a fixed
-    size; beyond it more rare sequences look frequent and are counted in vain.
+    size; beyond it more rare sequences look frequent and are counted in vain. As that does no harm either, only
+    COUNTED_BITS bits of the fingerprints are shuffled.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
@@ -121,7 +123,7 @@ def frequent_sequences(documents: DataFrame, lengths: range, allowed: np.ndarray
                     if allowed is not None:
                         inner = n - part + 1
                         prints = prints[usable[first + inner] - usable[first] == inner]
-                    prints, sums = np.unique(prints, return_counts=True)
+                    prints, sums = np.unique(prints & np.uint64((1 << COUNTED_BITS) - 1), return_counts=True)
                     held[0].append(prints)
                     held[1].append(sums)
                 if sum(map(len, held[0])) > HELD_ROWS:
