@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ FILTER_BITS = 26
 COUNTED_BITS = 40
 CHUNK_BYTES = 2_000_000
 HELD_ROWS = 2_000_000
+HELD_PHRASES = 300_000
 COMPARED_BYTES = 64
 BREAK, SPACE = 10, 32
 
@@ -181,14 +183,22 @@ def phrase_counts(documents: DataFrame, max_words: int, min_count: int, filter_b
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.string(), pa.string(), pa.int32(), pa.int64()
+        held: Counter = Counter()
+
+        def rows() -> pa.RecordBatch:
+            columns = [*zip(*held, strict=True), list(held.values())] if held else [[]] * 4
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                              names=["lang", "phrase", "words", "n"])
         for batch in batches:
             for language, words in chunks(batch):
-                rows = [(language, "", 0, len(words))]
-                rows += [(language, phrase, n, count) for n in range(1, max_words + 1)
-                         for phrase, count in phrases_at(words, n, frequent)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    names=["lang", "phrase", "words", "n"])
+                held[language, "", 0] += len(words)
+                for n in range(1, max_words + 1):
+                    for phrase, count in phrases_at(words, n, frequent):
+                        held[language, phrase, n] += count
+                if len(held) > HELD_PHRASES:
+                    yield rows()
+                    held.clear()
+        yield rows()
     counts = texts.mapInArrow(run, "lang string, phrase string, words int, n bigint")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(
         (F.col("n") >= min_count) | (F.col("words") == 0))
