@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A full instant: date, 'T', time, optional fraction of up to 9 digits, and a zone.
 ISO_INSTANT_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))$"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)(\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))$"
 )
 
 
