@@ -16,11 +16,12 @@ from typing import Callable, Iterable, Iterator, Protocol
 from urllib.parse import urlsplit
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionflow.config import DEFAULT_LOOKBACK_MS, DEFAULT_SEED
+from sessionflow.config import DAY_MS, DEFAULT_LOOKBACK_MS, DEFAULT_SEED
 from sessionflow.functions.ids import name_uuid
 from sessionflow.functions.weights import hashed_weight
 from sessionflow.schemas import SESSION_ELEMENT
@@ -128,13 +129,19 @@ def last_touch_attribution(pairs: DataFrame, seed: str = DEFAULT_SEED) -> DataFr
         "first_session_start_ms", "first_channel")
 
 
-def last_touch_from_lists(orders: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
-    """Last-touch attribution of orders that already carry their session list (the stream path)."""
+def last_touch_from_lists(orders: DataFrame, seed: str = DEFAULT_SEED, *extra: str) -> DataFrame:
+    """Last-touch attribution of orders that already carry their session list.
+
+    The weight is that of the last session in ``weights`` (see ``with_model_weights``), cut to a whole number; orders
+    without that column get hashed weights. Further columns can be kept.
+    """
     sessions = F.coalesce(F.col("sessions"), F.array().cast(T.ArrayType(SESSION_ELEMENT)))
     last = F.try_element_at(sessions, F.lit(-1))
     first = F.try_element_at(sessions, F.lit(1))
     has = F.size(sessions) > 0
     zero = F.lit(0).cast("long")
+    weight = (F.try_element_at("weights", F.lit(-1)).cast("long") if "weights" in orders.columns
+              else hashed_weight(F.lit(seed), F.col("order_id"), last["session_id"]))
     return orders.select(
         *ORDER_KEY, "order_id",
         F.when(has, last["session_id"]).otherwise(name_uuid(F.col("order_id"))).alias("session_id"),
@@ -145,11 +152,10 @@ def last_touch_from_lists(orders: DataFrame, seed: str = DEFAULT_SEED) -> DataFr
         F.when(has, last["page_view_count"]).otherwise(zero).alias("page_view_count"),
         F.when(has, last["duration_millis"]).otherwise(zero).alias("duration_millis"),
         "total", "shipping",
-        F.when(has, hashed_weight(F.lit(seed), F.col("order_id"), last["session_id"])).otherwise(zero)
-        .alias("weight"),
+        F.when(has, weight).otherwise(zero).alias("weight"),
         "products", F.size(sessions).cast("long").alias("n_sessions"),
         first["session_start_ms"].alias("first_session_start_ms"),
-        first["marketing_channel"].alias("first_channel"))
+        first["marketing_channel"].alias("first_channel"), *extra)
 
 
 LINE_COLUMNS = [
@@ -226,6 +232,79 @@ def attribute_with_model(orders: DataFrame, model_factory: Callable[[], Attribut
     return orders.select(*cols).mapInPandas(run, MODEL_OUTPUT)
 
 
+def weights_of(model: AttributionModel, order: dict, sessions: list[dict]) -> list[float]:
+    """The model's weights of an order's sessions, one for each."""
+    weights = [float(w) for w in model.weigh(order, sessions)] if sessions else []
+    if len(weights) != len(sessions):
+        raise ValueError(f"model returned {len(weights)} weights for {len(sessions)} sessions")
+    return weights
+
+
+def with_model_weights(orders: DataFrame, model_factory: Callable[[], AttributionModel]) -> DataFrame:
+    """The orders with a column ``weights``: the model's weight of each session, in their order.
+
+    Each task builds one model, opens it, weighs all its orders and closes it, even when a batch fails.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = model_factory()
+        model.open()
+        try:
+            for batch in batches:
+                given = batch.select(["order_id", "user_id", "ts_ms", "sessions"]).to_pylist()
+                weights = [weights_of(model, order, order.pop("sessions") or []) for order in given]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights, pa.list_(pa.float64()))],
+                                                 names=[*batch.schema.names, "weights"])
+        finally:
+            model.close()
+    schema = T.StructType([*orders.schema.fields, T.StructField("weights", T.ArrayType(T.DoubleType()))])
+    return orders.mapInArrow(run, schema)
+
+
+def revenue_by_touch(weighted: DataFrame, matched: DataFrame) -> DataFrame:
+    """Orders and revenue per day, channel and campaign, each order split over its sessions in proportion to ``weights``.
+
+    An order whose weights add up to nothing is split evenly, and one without sessions counts whole under an empty
+    channel and campaign. ``matched`` has the order events that were returned.
+    """
+    total = F.aggregate("weights", F.lit(0.0), lambda a, w: a + w)
+    nobody = F.array(F.struct(F.lit("").alias("channel"), F.lit("").alias("campaign"), F.lit(1.0).alias("share")))
+    shares = F.zip_with("sessions", "weights", lambda s, w: F.struct(
+        F.coalesce(s["marketing_channel"], F.lit("")).alias("channel"), F.coalesce(s["campaign"], F.lit("")).alias("campaign"),
+        F.when(total > 0, w / total).otherwise(1 / F.size("sessions")).alias("share")))
+    returned = matched.select(*ORDER_KEY, F.lit(True).alias("returned")).distinct()
+    split = weighted.join(returned, ORDER_KEY, "left").select(
+        F.date_from_unix_date(F.floor(F.col("ts_ms") / DAY_MS).cast("int")).alias("event_date"),
+        F.col("total").cast("double").alias("total"), F.coalesce("returned", F.lit(False)).alias("returned"),
+        F.inline(F.when(F.size("sessions") > 0, shares).otherwise(nobody)))
+    revenue = F.col("total") * F.col("share")
+    return split.groupBy("event_date", F.col("channel").alias("marketing_channel"), "campaign").agg(
+        F.sum("share").alias("orders"), F.coalesce(F.sum(revenue), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("returned"), revenue)), F.lit(0.0)).alias("returned_revenue"))
+
+
+class HalfLifeModel:
+    """A session counts 100 at the order and half as much for every ``half_life_ms`` before it."""
+
+    def __init__(self, half_life_ms: int = 7 * DAY_MS):
+        self.half_life_ms = half_life_ms
+
+    def open(self) -> None:
+        pass
+
+    def weigh(self, order: dict, sessions: list[dict]) -> list[float]:
+        return [100 * 2 ** (-(order["ts_ms"] - s["session_start_ms"]) / self.half_life_ms) for s in sessions]
+
+    def close(self) -> None:
+        pass
+
+
+class EvenModel(HalfLifeModel):
+    """The sessions of an order share a weight of 100, rounded down."""
+
+    def weigh(self, order: dict, sessions: list[dict]) -> list[float]:
+        return [100 // len(sessions)] * len(sessions)
+
+
 class HashWeightModel:
     """Python twin of ``weight_per_session``: the same hashed weight for each session."""
 

@@ -8,6 +8,7 @@ replaces exactly the days it produced and leaves the others alone.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +19,7 @@ from sessionflow.config import DAY_MS, JobSettings
 from sessionflow.functions.time import utc_date, utc_date_of_ms
 from sessionflow.operators import compaction, evolution
 from sessionflow.operators import returns as ret
+from sessionflow.operators.attribution import AttributionModel, revenue_by_touch
 from sessionflow.operators.events import quarantine_bad_events
 from sessionflow.operators.sessions import session_deltas
 from sessionflow.plans.pipeline import BatchPipeline
@@ -137,13 +139,16 @@ def attributed_table_rows(changelog: DataFrame) -> DataFrame:
 
 
 def attribution_backfill(spark: SparkSession, raw: DataFrame, changes: DataFrame, out_dir: str,
-                         settings: JobSettings = JobSettings(), dates: DateRange | None = None) -> dict[str, str]:
+                         settings: JobSettings = JobSettings(), dates: DateRange | None = None,
+                         model: Callable[[], AttributionModel] | None = None) -> dict[str, str]:
     """Rebuild orders_attributed, returns applied, for ``dates`` (all days by default).
 
+    The lines carry the weights of the caller's ``model``, or hashed ones.
+
     Sessions before the range, and later returns and repeats of an order, decide
     its lines, so all events are read; only the days of the range are written.
     """
-    pipe = BatchPipeline(spark, raw=raw, changes=changes, settings=settings)
+    pipe = BatchPipeline(spark, raw=raw, changes=changes, settings=settings, model=model)
     rows = attributed_table_rows(pipe.changelog)
     if dates is not None:
         rows = rows.filter(F.col("event_date").between(F.lit(dates.start), F.lit(dates.end)))
@@ -159,6 +164,16 @@ def attribution_backfill(spark: SparkSession, raw: DataFrame, changes: DataFrame
     return paths
 
 
+def multi_touch_revenue(spark: SparkSession, raw: DataFrame, changes: DataFrame, out_dir: str,
+                        model: Callable[[], AttributionModel], settings: JobSettings = JobSettings()) -> dict[str, str]:
+    """Write the order lines with the model's weights, and daily revenue split over all sessions of each order."""
+    pipe = BatchPipeline(spark, raw=raw, changes=changes, settings=settings, model=model)
+    paths = {ORDERS_ATTRIBUTED: os.path.join(out_dir, ORDERS_ATTRIBUTED), "revenue": os.path.join(out_dir, "revenue")}
+    write_daily_table(attributed_table_rows(pipe.changelog), paths[ORDERS_ATTRIBUTED])
+    write_daily_table(revenue_by_touch(pipe.weighted, pipe.matched), paths["revenue"])
+    return paths
+
+
 def returns_table_sync(snapshot: DataFrame, changes: DataFrame, out_dir: str) -> dict[str, str]:
     """Apply the whole change log to the snapshot and write the new snapshot, plus labelled rejects."""
     paths = {"order_returns": os.path.join(out_dir, "order_returns"),

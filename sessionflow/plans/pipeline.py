@@ -8,6 +8,7 @@ inside its own shuffle, which saves a full exchange of the event table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -33,6 +34,7 @@ class BatchPipeline:
     changes: DataFrame | None = None
     on_error: str = "drop"
     until_ms: int | None = None
+    model: Callable[[], attr.AttributionModel] | None = None
 
     @cached_property
     def raw_events(self) -> DataFrame:
@@ -70,8 +72,15 @@ class BatchPipeline:
     def orders_with_sessions(self) -> DataFrame:
         return attr.orders_with_sessions(self.pairs)
 
+    @cached_property
+    def weighted(self) -> DataFrame:
+        """Orders with their sessions and the caller's weights, stored, so that the model sees each order once."""
+        return checkpointed(attr.with_model_weights(self.orders_with_sessions, self.model))
+
     @cached_property
     def attributed(self) -> DataFrame:
+        if self.model:
+            return attr.last_touch_from_lists(self.weighted)
         return checkpointed(attr.last_touch_attribution(self.pairs, self.settings.seed))
 
     @cached_property

@@ -416,6 +416,14 @@ def attribution_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths[jobs.ORDERS_ATTRIBUTED]).select(*jobs.ATTRIBUTED_TABLE_COLUMNS)
 
 
+def multi_touch_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue per channel and campaign, each order split over its sessions; recent sessions count more."""
+    out = work_dir(spark, "multi_touch_revenue")
+    paths = jobs.multi_touch_revenue(spark, _raw(spark, folder), _changes(spark, folder), out, attribution.HalfLifeModel)
+    return spark.read.parquet(paths["revenue"]).select(
+        "event_date", "marketing_channel", "campaign", "orders", "revenue", "returned_revenue")
+
+
 def returns_table_sync_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "returns_sync")
     paths = jobs.returns_table_sync(read_table(spark, folder, "order_returns"), _changes(spark, folder), out)
