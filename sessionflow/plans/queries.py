@@ -17,7 +17,7 @@ from sessionflow.config import DAY_MS, JobSettings, work_dir
 from sessionflow.operators import analytics, attribution, compaction, customer_reports, evolution, events, reports
 from sessionflow.operators import returns as ret
 from sessionflow.operators import sessions as sess
-from sessionflow.plans import jobs
+from sessionflow.plans import jobs, nightly
 from sessionflow.plans.pipeline import BatchPipeline
 from sessionflow.sources import sinks
 from sessionflow.sources.tables import read_table
@@ -416,6 +416,11 @@ def attribution_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths[jobs.ORDERS_ATTRIBUTED]).select(*jobs.ATTRIBUTED_TABLE_COLUMNS)
 
 
+def nightly_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the nightly table runs of the whole period; which days each run altered, and how."""
+    return nightly.nightly_runs(spark, _raw(spark, folder), _changes(spark, folder), work_dir(spark, "nightly"))
+
+
 def multi_touch_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per channel and campaign, each order split over its sessions; recent sessions count more."""
     out = work_dir(spark, "multi_touch_revenue")

@@ -9,6 +9,7 @@ rerun or a retried micro-batch never adds duplicates.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,5 +113,11 @@ def write_daily_table(df: DataFrame, path: str, sort_by: str | None = None) -> N
      .partitionBy("event_date").parquet(path))
 
 
+def clear_days(df: DataFrame, path: str, days: list[date]) -> None:
+    """Leave the given days of a table that has the columns of ``df`` without rows."""
+    for day in days:
+        df.drop("event_date").limit(0).write.mode("overwrite").parquet(os.path.join(path, f"event_date={day}"))
+
+
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
