@@ -139,9 +139,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     asked = usable(queries).filter(length == kind.length).select(F.col("vec_id").alias("query_id"), "embedding")
     asked = asked.groupBy("embedding").agg(F.min("query_id").alias("vector"))
     stored = distinct.select("vector", "embedding").mapInPandas(
-        _to_lists(space), "list int, vector bigint, embedding array<double>")
+        _to_lists(space), "list int, vector bigint, embedding array<double>").transform(checkpointed)
+    sizes = np.zeros(len(space.value.centres), np.int64)
+    for held in stored.groupBy("list").count().collect():
+        sizes[held["list"]] = held["count"]
     probing = asked.select("vector", "embedding").mapInPandas(
-        _to_probes(space, neighbours), "list int, vector bigint, embedding array<double>, limit double").transform(
+        _to_probes(space, sizes, neighbours), "list int, vector bigint, embedding array<double>, limit double").transform(
         checkpointed)
 
     def parts(df, name):
@@ -181,9 +184,10 @@ def _to_lists(space):
     return run
 
 
-def _to_probes(space, neighbours: int):
+def _to_probes(space, sizes: np.ndarray, neighbours: int):
     """Queries with the lists to visit, and a distance limit.
 
+    A query visits as many lists as the trial queries needed, and further ones until they hold enough vectors.
     The sample vectors in those lists already bound how far the last wanted neighbour can be. Half as many neighbours
     again are counted, so that the few that a scan abandons wrongly leave enough.
     """
@@ -195,14 +199,17 @@ def _to_probes(space, neighbours: int):
             for start in range(0, len(all_rows), 500):
                 rows = all_rows.iloc[start:start + 500]
                 points = s.asked(np.stack(rows["embedding"]))
-                lists = np.argsort(distances(points, s.centres), axis=1)[:, :s.probes]
+                order = np.argsort(distances(points, s.centres), axis=1)
+                held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+                near_enough = (np.arange(len(sizes)) < s.probes) | (held_before <= wanted)
                 visited = np.zeros((len(rows), len(s.centres)), bool)
-                np.put_along_axis(visited, lists, True, axis=1)
+                np.put_along_axis(visited, order, near_enough, axis=1)
+                lists = [np.flatnonzero(v) for v in visited]
                 limits = np.full(len(rows), np.inf)
                 if len(s.sample) > wanted:
                     near = np.where(visited[:, s.sample_lists], distances(points, s.sample), np.inf)
                     limits = np.partition(near, wanted, axis=1)[:, wanted]
-                yield rows.assign(limit=limits, list=list(lists)).explode("list")[
+                yield rows.assign(limit=limits, list=lists).explode("list")[
                     ["list", "vector", "embedding", "limit"]]
     return run
 

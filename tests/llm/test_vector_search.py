@@ -34,3 +34,13 @@ def test_few_or_no_candidates(spark):
     rows = nearest_vectors(df, df, 5).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id) for r in rows] == [(1, 3), (1, 2), (2, 1), (2, 3), (3, 1), (3, 2)]
     assert nearest_vectors(df.limit(0), df, 5).count() == 0
+
+
+def test_vectors_of_small_groups_find_as_many_neighbours(spark):
+    """Lists that hold a few vectors each are not enough for a query."""
+    random = np.random.default_rng(5)
+    centres = random.normal(size=(300, 16)) * 10
+    rows = [(i, (centres[i % 300] + random.normal(size=16) * 0.01).tolist()) for i in range(3000)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"), sample_rows=600)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {20}
