@@ -86,9 +86,10 @@ def fit_quality(trusted: list[bool], profiles: np.ndarray) -> np.ndarray | None:
 
 def learn_quality(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS
                   ) -> np.ndarray | None:
-    """The model's weights; None without trusted or without unlabelled documents.
+    """The model's weights; None without trusted documents or without any others.
 
-    Trusted good documents are those that `labels` gives quality 1; unlabelled ones have no label. Only documents that
+    Trusted good documents are those that `labels` gives quality 1; unlabelled ones have no label. If all documents are
+    rated, they count once more without their ratings. Only documents that
     aren't held out are learned from, at most `sample_documents` of either kind, picked by a hash of their id.
     """
     rated = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -98,8 +99,11 @@ def learn_quality(documents: DataFrame, labels: DataFrame, sample_documents: int
         return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents).select(
             "doc_id", F.lit(label).alias("label"))
     unlabelled = ids.filter(F.col("quality").isNull())
-    picked = pick(ids.filter(F.col("quality") == 1), True).unionByName(pick(unlabelled, False))
-    return fit_on_sample(documents, picked, quality_profile, fit_quality)
+    good = pick(ids.filter(F.col("quality") == 1), True)
+    weights = fit_on_sample(documents, good.unionByName(pick(unlabelled, False)), quality_profile, fit_quality)
+    if weights is None and unlabelled.isEmpty():
+        weights = fit_on_sample(documents, good.unionByName(pick(ids, False)), quality_profile, fit_quality)
+    return weights
 
 
 def quality_of(text: str | None, weights: np.ndarray) -> float:

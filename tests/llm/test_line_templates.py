@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter, defaultdict
+
 from sessionflow.llm.line_templates import drop_recurring_lines
 
 from .helpers import DOCUMENT, odd_documents, sentences
@@ -46,3 +50,42 @@ def test_long_passages_need_few_documents_and_single_words_a_share(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = {r.doc_id: r.n_dropped for r in drop_recurring_lines(docs).collect() if r.n_dropped}
     assert found == {3002: 1} | {i: 1 for i in range(40, 2001, 20)}
+
+
+def recurring_by_hand(docs, needed):
+    """Per document the lines that it repeats; all lines have ten words and stand in more than one document."""
+    lines = {(d, line): re.sub(r"\S*\d\S*", "<*>", line).split() for d, text in docs for line in text.split("\n")}
+    holders = defaultdict(set)
+    for (d, _), tokens in lines.items():
+        for place in enumerate(tokens):
+            holders[(*tokens[:3], *place)].add((d, tuple(tokens)))
+    choices, sizes = {}, Counter()
+    for tokens in map(tuple, lines.values()):
+        fixed = [i for i, t in enumerate(tokens) if len(holders[(*tokens[:3], i, t)]) >= needed]
+        shapes = [fixed] + [[i for i in fixed if i != left_out] for left_out in fixed]
+        choices[tokens] = [tuple((i, tokens[i]) for i in s) for s in shapes if len(s) >= 8]
+    for _, tokens in {(d, tuple(t)) for (d, _), t in lines.items()}:
+        sizes.update(set(choices[tokens]))
+    found = defaultdict(set)
+    for (d, line), tokens in lines.items():
+        able = [(sizes[c], len(c), c) for c in choices[tuple(tokens)] if sizes[c] >= needed]
+        found[max(able)[2] if able else tuple(tokens)].add((d, line))
+    dropped = Counter()
+    for held in found.values():
+        ids = {d for d, _ in held}
+        if len(ids) >= needed:
+            dropped.update(d for d, _ in held if d != min(ids))
+    return dropped
+
+
+def test_templates_equal_a_count_by_hand(spark):
+    """Lines of a few made-up templates with one or two variable words each, some of them frequent."""
+    pick = random.Random(3)
+    names = ["anna", "bela", "carl", *(f"{a}{b}o" for a in "defghijk" for b in "lmnpqrst")]
+    shapes = ["this page was written by {} for all our good readers", "this page was last changed by {} in the old office",
+              "please call {} or {} if you need help with it", "all of these words are only here to be read"]
+    docs = [(d, "\n".join(f"{s.format(pick.choice(names[:3] + names), pick.choice(names))}" for s in pick.sample(shapes, 2)))
+            for d in range(150)]
+    found = {r.doc_id: r.n_dropped for r in drop_recurring_lines(
+        spark.createDataFrame(docs, "doc_id bigint, text string"), min_documents=12).collect() if r.n_dropped}
+    assert found == dict(recurring_by_hand(docs, 12)) and len(found) > 100

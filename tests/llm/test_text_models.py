@@ -28,6 +28,14 @@ def test_held_out_quality(spark, sf_mid):
     assert sum(r.predicted == r.quality for r in found) > 0.95 * len(found)
 
 
+def test_fully_rated_documents_are_ranked_too(spark, sf_mid):
+    labels = read(spark, sf_mid, "labels")
+    docs = read(spark, sf_mid, "documents").join(labels, "doc_id", "left_semi")
+    found = score_quality(docs, labels).join(labels, "doc_id").collect()
+    bad, good = ([r.score for r in found if r.quality == q] for q in (0, 1))
+    assert sum(b < g for b in bad for g in good) > 0.9 * len(bad) * len(good) > 0
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = {r.doc_id: r for r in predict_languages(docs).collect()}
