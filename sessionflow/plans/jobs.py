@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from sessionflow.operators.attribution import AttributionModel, revenue_by_touch
 from sessionflow.operators.events import quarantine_bad_events
 from sessionflow.operators.sessions import session_deltas
 from sessionflow.plans.pipeline import BatchPipeline
-from sessionflow.sources.sinks import read_daily_table, write_daily_table
+from sessionflow.sources.sinks import clear_days, read_daily_table, write_daily_table
 
 SESSIONS_RAW = "sessions_raw"
 SESSIONS = "sessions"
@@ -43,6 +43,9 @@ class DateRange:
     def end_ms(self) -> int:
         return ((self.end - date(1970, 1, 1)).days + 1) * DAY_MS
 
+    def days(self) -> list[date]:
+        return [self.start + timedelta(n) for n in range((self.end - self.start).days + 1)]
+
 
 def sessions_raw_rows(stored_sessions: DataFrame) -> DataFrame:
     """One row per loaded message, no campaign, with its UTC day."""
@@ -109,8 +112,12 @@ def session_backfill(spark: SparkSession, raw: DataFrame, out_dir: str, settings
         F.col("user_id").alias("userId"), F.col("marketing_channel").alias("marketingChannel"),
         F.timestamp_millis("ts_ms").alias("timestamp"), F.col("page_view_count").alias("pageViewCount"),
         F.col("duration_millis").alias("durationMillis"), utc_date_of_ms(F.col("ts_ms")).alias("event_date"))
+    session_rows = session_table_rows(deltas)
+    if dates is not None:  # a day may have lost all its rows
+        clear_days(raw_rows, paths[SESSIONS_RAW], dates.days())
+        clear_days(session_rows, paths[SESSIONS], dates.days())
     write_daily_table(raw_rows, paths[SESSIONS_RAW], sort_by="timestamp")
-    write_daily_table(session_table_rows(deltas), paths[SESSIONS])
+    write_daily_table(session_rows, paths[SESSIONS])
     quarantine_bad_events(raw).write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
@@ -156,6 +163,8 @@ def attribution_backfill(spark: SparkSession, raw: DataFrame, changes: DataFrame
              "quarantine_events": os.path.join(out_dir, "quarantine_events"),
              "quarantine_changes": os.path.join(out_dir, "quarantine_return_changes"),
              "unmatched_returns": os.path.join(out_dir, "unmatched_returns")}
+    if dates is not None:
+        clear_days(rows, paths[ORDERS_ATTRIBUTED], dates.days())
     write_daily_table(rows, paths[ORDERS_ATTRIBUTED])
     quarantine_bad_events(raw).write.mode("overwrite").parquet(paths["quarantine_events"])
     (ret.validate_return_changes(changes, on_error="quarantine").filter(~F.col("valid"))

@@ -115,8 +115,9 @@ def write_daily_table(df: DataFrame, path: str, sort_by: str | None = None) -> N
 
 def clear_days(df: DataFrame, path: str, days: list[date]) -> None:
     """Leave the given days of a table that has the columns of ``df`` without rows."""
+    nothing = df.sparkSession.createDataFrame([], df.drop("event_date").schema)
     for day in days:
-        df.drop("event_date").limit(0).write.mode("overwrite").parquet(os.path.join(path, f"event_date={day}"))
+        nothing.write.mode("overwrite").parquet(os.path.join(path, f"event_date={day}"))
 
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:

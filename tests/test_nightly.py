@@ -47,3 +47,13 @@ def test_a_day_can_lose_all_its_rows(spark, tmp_path):
     nightly.replace_rows(path, old, touched, ["id", "event_date"])
     nightly.replace_rows(path, old.filter("id = 'b'"), touched, ["id", "event_date"])
     assert [r.id for r in spark.read.parquet(path).collect()] == ["b"]
+
+
+def test_a_rebuilt_range_loses_days_without_rows(spark, tmp_path):
+    rows = [view(1, "2025-03-01T10:00:00Z"), view(2, "2025-03-02T10:00:00Z"), view(3, "2025-03-03T10:00:00Z")]
+    out = str(tmp_path)
+    jobs.session_backfill(spark, spark.createDataFrame(rows, RAW), out)
+    left = spark.createDataFrame(rows[:1], RAW)
+    paths = jobs.session_backfill(spark, left, out, dates=jobs.DateRange(date(2025, 3, 1), date(2025, 3, 2)))
+    for name in (jobs.SESSIONS_RAW, jobs.SESSIONS):
+        assert {r.event_date.day for r in spark.read.parquet(paths[name]).collect()} == {1, 3}
