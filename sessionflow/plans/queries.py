@@ -20,7 +20,8 @@ from sessionflow.operators import sessions as sess
 from sessionflow.plans import jobs, nightly
 from sessionflow.plans.pipeline import BatchPipeline
 from sessionflow.sources import sinks
-from sessionflow.sources.tables import read_table
+from sessionflow.sources.tables import read_table, stream_table
+from sessionflow.streaming import table_load
 
 # The report window used by the named report queries: both ends included.
 REPORT_START = datetime(2025, 3, 8, tzinfo=timezone.utc)
@@ -462,3 +463,12 @@ def ingest_output_topics(spark: SparkSession, folder: str) -> DataFrame:
     tables = work_dir(spark, "ingested")
     sinks.ingest_session_messages(sinks.read_messages(spark, session_topic)).write.parquet(tables + "/sessions")
     return sinks.ingest_order_lines(sinks.read_messages(spark, order_topic))
+
+
+def stream_tables_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily session and order tables after their messages have arrived as streams."""
+    out = work_dir(spark, "table_load")
+    for query in table_load.start_table_loads(stream_table(spark, folder, "stored_sessions"),
+                                              stream_table(spark, folder, "stored_orders"), out):
+        query.awaitTermination()
+    return table_load.loaded_rows(spark, out)
