@@ -11,6 +11,7 @@ aggregation map-side) and never builds the session list at all; only
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPConnection, HTTPSConnection
 from typing import Callable, Iterable, Iterator, Protocol
 from urllib.parse import urlsplit
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionflow.config import DAY_MS, DEFAULT_LOOKBACK_MS, DEFAULT_SEED
+from sessionflow.config import DAY_MS, DEFAULT_LOOKBACK_MS, DEFAULT_SEED, stored
 from sessionflow.functions.ids import name_uuid
 from sessionflow.functions.weights import hashed_weight
 from sessionflow.schemas import SESSION_ELEMENT
@@ -378,36 +379,68 @@ RESPONSE_SCHEMA = T.StructType([
 ])
 
 
-def attribute_remote(orders: DataFrame, url: str, transport: Transport | None = None,
-                     connect_timeout: float = 10.0, read_timeout: float = 30.0) -> DataFrame:
-    """Score each order by POSTing it to a service; any reply but 200 fails the task.
+def request_replies(requests: DataFrame, url: str, transport: Transport | None = None, connect_timeout: float = 10.0,
+                    read_timeout: float = 30.0, in_flight: int = 8) -> DataFrame:
+    """Send each ``request`` and add the service's ``response``; any reply but 200 fails the task.
 
-    Requests are built and replies decoded on the JVM side; Python only moves
-    bytes, one transport per task. Persist the result before reusing it so the
-    service is not called twice.
+    A task waits for at most ``in_flight`` replies at a time, so the service sees that many for each running task.
     """
     send = transport or http_transport
-    requests = attribution_request(orders)
-    out_schema = T.StructType([
-        T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
-        T.StructField("order_id", T.StringType()), T.StructField("response", T.StringType())])
+    schema = T.StructType([*requests.schema.fields, T.StructField("response", T.StringType())])
+
+    def ask(body: str) -> str:
+        status, reply = send(url, body.encode("utf-8"), connect_timeout, read_timeout)
+        if status != 200:
+            raise RuntimeError(f"attribution service answered {status}")
+        return reply.decode("utf-8")
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            replies = []
-            for body in pdf["request"]:
-                status, reply = send(url, body.encode("utf-8"), connect_timeout, read_timeout)
-                if status != 200:
-                    raise RuntimeError(f"attribution service answered {status}")
-                replies.append(reply.decode("utf-8"))
-            yield pd.DataFrame({"kafka_partition": pdf["kafka_partition"], "kafka_offset": pdf["kafka_offset"],
-                                "order_id": pdf["order_id"], "response": replies})
-
-    scored = requests.mapInPandas(run, out_schema)
+        pool = ThreadPoolExecutor(in_flight)
+        try:
+            for pdf in batches:
+                yield pdf.assign(response=list(pool.map(ask, pdf["request"])))
+        finally:
+            # after a failure, requests that still wait are not sent
+            pool.shutdown(cancel_futures=True)
+    return requests.mapInPandas(run, schema)
+
+
+def stored_replies(requests: DataFrame, replies_path: str, blocks: int, **service) -> DataFrame:
+    """The replies to all requests, from a table that keeps them: only requests without a stored reply are sent.
+
+    Requests go out in ``blocks`` parts, each stored when it is complete. A run that fails loses the replies of one part,
+    and the next run goes on from there. An order whose sessions have changed makes another request.
+    """
+    keyed = requests.withColumn("digest", F.sha2("request", 256)).transform(stored)
+    distinct = keyed.select("digest", "request").dropDuplicates(["digest"])
+    kept = "digest string, response string"
+    spark = requests.sparkSession
+    spark.createDataFrame([], kept).write.mode("append").parquet(replies_path)
+    for block in range(blocks):
+        known = spark.read.schema(kept).parquet(replies_path).select("digest")
+        missing = distinct.filter(F.crc32("digest") % blocks == block).join(known, "digest", "left_anti")
+        request_replies(missing, **service).select("digest", "response").write.mode("append").parquet(replies_path)
+    replies = spark.read.schema(kept).parquet(replies_path).dropDuplicates(["digest"])
+    return keyed.join(replies, "digest").drop("digest")
+
+
+def attribute_remote(orders: DataFrame, url: str, transport: Transport | None = None,
+                     connect_timeout: float = 10.0, read_timeout: float = 30.0, in_flight: int = 8,
+                     replies_path: str | None = None, blocks: int = 16) -> DataFrame:
+    """Score each order by POSTing it to a service; any reply but 200 fails the job.
+
+    Requests are built and replies decoded on the JVM side; Python only moves bytes. With ``replies_path`` the replies
+    are kept in a table there, and no request is sent again that it answers (see ``stored_replies``). Without it, persist
+    the result before reusing it, so that the service is not called twice.
+    """
+    requests = attribution_request(orders)
+    service = {"url": url, "transport": transport, "connect_timeout": connect_timeout, "read_timeout": read_timeout,
+               "in_flight": in_flight}
+    scored = (stored_replies(requests, replies_path, blocks, **service) if replies_path
+              else request_replies(requests, **service))
     parsed = F.from_json("response", RESPONSE_SCHEMA)
     return scored.select(
         *ORDER_KEY, "order_id",
         F.transform(F.coalesce(parsed["sessions"], F.array().cast(RESPONSE_SCHEMA["sessions"].dataType)),
                     lambda s: F.struct(s["session"]["id"].alias("session_id"),
                                        s["weight"].alias("weight"))).alias("sessions"))
-
