@@ -1,4 +1,5 @@
-"""Reports that follow visitors: purchase funnel, weekly cohorts, attribution models compared, stored orders audited."""
+"""Reports that follow visitors: purchase funnel, weekly cohorts, attribution models compared, stored orders audited,
+products bought together."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.config import DAY_MS
+from sessionflow.config import DAY_MS, stored
 from sessionflow.operators.analytics import NO_CHANNEL
 from sessionflow.operators.attribution import ORDER_KEY
 from sessionflow.operators.sessions import WALK_ORDER
@@ -96,3 +97,25 @@ def audit_stored_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:
         F.col("orderId").alias("order_id"), F.col("sessionId").alias("session_id"), "event_date",
         F.col("pageViewCount").alias("order_page_views"), "table_page_views",
         F.col("durationMillis").alias("order_duration_millis"), "table_duration_millis", status.alias("status"))
+
+
+def products_bought_together(events: DataFrame) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance (`lift`).
+
+    A basket is the set of products over all events of one order id, so an order sent again counts once. The lift is the
+    number of common baskets over the number to expect if products were bought independently.
+    """
+    product = F.explode("products.productId").alias("product")
+    baskets = events.filter(F.col("is_order") & F.col("order_id").isNotNull()).select("order_id", product).filter(
+        F.col("product").isNotNull()).distinct().transform(stored)
+    n_baskets = baskets.select("order_id").distinct().count()
+    orders = baskets.groupBy("product").agg(F.count("*").alias("orders"))
+    a, b = (baskets.select("order_id", F.col("product").alias(f"product_{side}")) for side in "ab")
+    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
+        F.count("*").alias("orders_together"))
+    for side in "ab":
+        pairs = pairs.join(orders.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(
+            f"orders_{side}")), f"product_{side}")
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                        (F.col("orders_together").cast("double") * n_baskets / chance).alias("lift"))

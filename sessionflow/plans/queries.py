@@ -242,6 +242,10 @@ def visitor_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return customer_reports.visitor_cohorts(events.normalize_events(_raw(spark, folder), on_error="drop"))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.products_bought_together(events.normalize_events(_raw(spark, folder), on_error="drop"))
+
+
 def attribution_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     pipe = _pipe(spark, folder)
     orders = pipe.orders_with_sessions

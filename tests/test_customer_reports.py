@@ -52,3 +52,16 @@ def test_audit_names_the_first_fault(spark):
     sessions = spark.createDataFrame([("s1", 1, 4), ("s1", 2, 5)], "sessionId string, pageViewCount bigint, durationMillis bigint")
     found = {r.order_id: r.status for r in reports.audit_stored_orders(orders, sessions).collect()}
     assert found == {"o1": "ok", "o2": "differs", "o3": "missing", "o4": "no_session"}
+
+
+def test_products_bought_together(spark):
+    rows = [("o1", ["b", "a", "a", None]), ("o1", ["c"]), ("o1", ["a", "b"]), ("o2", ["a", "b"]), ("o3", ["a"]), ("o4", ["B"]),
+            ("o5", [None]), ("o6", [])]
+    events = spark.createDataFrame(
+        [(True, order, [(p,) for p in products]) for order, products in rows] + [(False, None, None)],
+        "is_order boolean, order_id string, products array<struct<productId:string>>")
+    found = {(r.product_a, r.product_b): (r.orders_together, r.orders_a, r.orders_b, round(r.lift, 6))
+             for r in reports.products_bought_together(events).collect()}
+    assert found == {("a", "b"): (2, 3, 2, round(8 / 6, 6)), ("a", "c"): (1, 3, 1, round(4 / 3, 6)),
+                     ("b", "c"): (1, 2, 1, 2.0)}
+    assert reports.products_bought_together(events.limit(0)).count() == 0
