@@ -15,8 +15,9 @@ LEAF_CHARS = 250
 
 # how the rank file's vocabulary splits a text into pre-tokens
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# a single space between such characters always starts a pre-token, whatever else the text holds
-CUT = re.compile(r"(?<=[^\W_]|[.,;:!?]) (?=[^\W_])")
+# a single space between such characters always starts a pre-token, whatever else the text holds, and so does a line end or
+# a mark that follows a letter or digit; code and languages without spaces have many of these
+CUT = re.compile(r"(?<=[^\W_]|[.,;:!?]) (?=[^\W_])|(?<=[^\W_])(?=[\n.,;:!?(){}\[\]=，。、；：！？])")
 
 
 @lru_cache(maxsize=2)

@@ -23,7 +23,7 @@ def encoder(rank_file):
 
 def test_edited_counts_equal_fresh_ones(encoder):
     pick = random.Random(3)
-    parts = ["the ", "cat", " ", "  ", "\n", "'re", "'s", "x", "9", ". ", "é", "!", "_", " a"]
+    parts = ["the ", "cat", " ", "  ", "\n", "'re", "'s", "x", "9", ". ", "é", "!", "_", " a", "(", "=", "，", "中文", "。\n"]
     some = lambda n: "".join(pick.choice(parts) for _ in range(pick.randint(0, n)))
     for _ in range(500):
         text = some(60)
@@ -50,3 +50,15 @@ def test_only_touched_parts_are_encoded(spark, rank_file, encoder):
                             rank_file)
     before, after = ({(r.doc_id, r.text, r.n_tokens) for r in df.collect()} for df in (counted, untouched))
     assert before == after and counted.limit(0).count() == 0
+
+
+def test_an_edit_in_a_text_without_spaces_stays_local(encoder):
+    chinese = "我们今天去公园散步，天气很好。" * 4000
+    code = "".join(f"\tvalue{i}=call({i})\n" for i in range(5000))
+    for text in (chinese, code):
+        tree = CountedText(encoder, pieces(text, 250))
+        assert max(map(len, tree.leaves)) < 400
+        tree.encoded = 0
+        tree.edit(30_000, 5, "x")
+        text = text[:30_000] + "x" + text[30_005:]
+        assert tree.encoded < 1500 and tree.tokens[1] == len(encoder.encode_ordinary(text))
