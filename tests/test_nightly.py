@@ -57,3 +57,12 @@ def test_a_rebuilt_range_loses_days_without_rows(spark, tmp_path):
     paths = jobs.session_backfill(spark, left, out, dates=jobs.DateRange(date(2025, 3, 1), date(2025, 3, 2)))
     for name in (jobs.SESSIONS_RAW, jobs.SESSIONS):
         assert {r.event_date.day for r in spark.read.parquet(paths[name]).collect()} == {1, 3}
+
+
+def test_nights_that_wait_are_walked_together(spark, tmp_path, monkeypatch):
+    walks = []
+    monkeypatch.setattr(nightly, "session_deltas", lambda walked: walks.append(1) or jobs.session_deltas(walked))
+    rows = [landed(d, view(d, f"2025-03-0{d}T10:00:00Z", "mail")) for d in (1, 2, 3)]
+    found = nightly.nightly_runs(spark, spark.createDataFrame(rows, RAW), spark.createDataFrame([], CHANGE), str(tmp_path))
+    assert sorted((r.run_date.day, r.event_date.day, r.added) for r in found.collect()) == [(1, 1, 1), (2, 2, 1), (3, 3, 1)]
+    assert len(walks) == 1
