@@ -448,22 +448,22 @@ def publish_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.decode_session_messages(sinks.read_messages(spark, out))
 
 
-def _published_order_lines(spark: SparkSession, folder: str) -> str:
-    out = work_dir(spark, "order_topic")
-    lines = _pipe(spark, folder).changelog
-    sinks.write_messages(sinks.order_line_messages(lines), path=out)
+def _published_order_lines(pipe: BatchPipeline) -> str:
+    out = work_dir(pipe.spark, "order_topic")
+    sinks.write_messages(sinks.order_line_messages(pipe.changelog), path=out)
     return out
 
 
 def publish_attributed_orders(spark: SparkSession, folder: str) -> DataFrame:
-    out = _published_order_lines(spark, folder)
+    out = _published_order_lines(_pipe(spark, folder))
     return sinks.decode_order_line_messages(sinks.read_messages(spark, out))
 
 
 def ingest_output_topics(spark: SparkSession, folder: str) -> DataFrame:
-    order_topic = _published_order_lines(spark, folder)
+    pipe = _pipe(spark, folder)  # both topics come from the same walk of the events
+    order_topic = _published_order_lines(pipe)
     session_topic = work_dir(spark, "session_topic")
-    sinks.write_messages(sinks.session_messages(session_deltas(spark, folder)), path=session_topic)
+    sinks.write_messages(sinks.session_messages(sess.session_deltas(pipe.sessionized)), path=session_topic)
     tables = work_dir(spark, "ingested")
     sinks.ingest_session_messages(sinks.read_messages(spark, session_topic)).write.parquet(tables + "/sessions")
     return sinks.ingest_order_lines(sinks.read_messages(spark, order_topic))
