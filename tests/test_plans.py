@@ -2,8 +2,11 @@
 
 import pytest
 
+from sessionflow.config import JobSettings
 from sessionflow.operators import sessions
 from sessionflow.plans import queries
+from sessionflow.schemas import MESSAGE
+from sessionflow.streaming import jobs
 
 
 def plan_of(df):
@@ -28,3 +31,9 @@ def test_events_are_scanned_and_sessionized_once(spark, sf_small, monkeypatch, q
     assert len(exchanges) == 1 and "user_id" in exchanges[0] and "_chunk" in exchanges[0]
     assert "click_events" not in plan_of(result)
     assert not any(word in stored[0] + plan_of(result) for word in ("Python", "Pandas", "Arrow"))
+
+
+def test_each_message_is_parsed_once(spark):
+    messages = spark.createDataFrame([(None, b"{}", "clicks", 0, 0, None, 0)], MESSAGE)
+    for df in (jobs.message_events(messages, JobSettings(on_error="quarantine")), jobs.message_rejects(messages)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
