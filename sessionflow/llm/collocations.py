@@ -1,4 +1,8 @@
-"""Mine phrases whose words keep together: Rabin-Karp fingerprints count word sequences, and only frequent ones become text."""
+"""Mine phrases whose words keep together: Rabin-Karp fingerprints count word sequences, and only frequent ones become text.
+
+The fingerprint of a sequence has the numbers of its words as digits. Only frequent words have a number, and the base
+exceeds the largest one, so different sequences never share a fingerprint.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +23,9 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 FILTER_BITS = 26
-COUNTED_BITS = 40
 CHUNK_BYTES = 2_000_000
 HELD_ROWS = 2_000_000
-HELD_PHRASES = 300_000
+HELD_WORDS = 500_000
 COMPARED_BYTES = 64
 BREAK, SPACE = 10, 32
 
@@ -30,6 +34,7 @@ NORMAL = bytes.maketrans(b".,;:!?\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
+EVERYTHING = np.full(1, (1 << 64) - 1, np.uint64)
 
 
 class Words:
@@ -66,10 +71,14 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def sequences(self, n: int) -> np.ndarray:
+        """First word of every sequence of n words within a piece."""
+        first = np.arange(max(0, len(self) - n + 1))
+        return first[self.piece[first] == self.piece[first + n - 1]]
+
     def fingerprints(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and fingerprint of every sequence of n words within a piece."""
-        first = np.arange(max(0, len(self) - n + 1))
-        first = first[self.piece[first] == self.piece[first + n - 1]]
+        first = self.sequences(n)
         start = self.starts[first]
         return first, mixed((self.prefix[self.ends[first + n - 1]] - self.prefix[start]) * self.back[start] + self.seed)
 
@@ -94,116 +103,195 @@ def chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
             start = end
 
 
-def frequent_sequences(documents: DataFrame, lengths: range, allowed: np.ndarray | None, min_count: int,
-                       filter_bits: int) -> np.ndarray:
-    """A bit field in which the fingerprint of every sequence with at least `min_count` occurrences is set.
+class Spans:
+    """The sequences of n words that are set in a bit field, grouped by text.
 
-    Only sequences are counted whose parts of `lengths.start - 1` words are all set in `allowed`. The field has a fixed
-    size; beyond it more rare sequences look frequent and are counted in vain. As that does no harm either, only
-    COUNTED_BITS bits of the fingerprints are shuffled.
+    One occurrence of each fingerprint, at `pointer`, gives the text of its group, and all others are compared with it.
+    `same` is false for those that differ.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            prints, at = np.unique(np.concatenate(held[0]), return_inverse=True)
-            sums = np.bincount(at, np.concatenate(held[1]), len(prints)).astype(np.int64)
-            return prints, sums
-
-        def rows(prints: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(sums)], names=["print", "n"])
-        for batch in batches:
-            for _, words in chunks(batch):
-                part = lengths.start - 1
-                usable = np.zeros(len(words) + 1, np.int64)
-                if allowed is not None:
-                    first, prints = words.fingerprints(part)
-                    usable[first[has_bit(allowed, prints)] + 1] = 1
-                usable = np.cumsum(usable)
-                for n in lengths:
-                    first, prints = words.fingerprints(n)
-                    if allowed is not None:
-                        inner = n - part + 1
-                        prints = prints[usable[first + inner] - usable[first] == inner]
-                    prints, sums = np.unique(prints & np.uint64((1 << COUNTED_BITS) - 1), return_counts=True)
-                    held[0].append(prints)
-                    held[1].append(sums)
-                if sum(map(len, held[0])) > HELD_ROWS:
-                    prints, sums = merged()
-                    held = [prints], [sums]
-                    if len(prints) > HELD_ROWS / 2:
-                        yield rows(prints, sums)
-                        held = [prints[:0]], [sums[:0]]
-        yield rows(*merged())
-    counts = documents.mapInArrow(count, "print bigint, n bigint").groupBy("print").agg(F.sum("n").alias("n"))
-    cell = F.col("print").bitwiseAND(F.lit((1 << filter_bits) - 1))
-    cells = counts.filter(F.col("n") >= min_count).select(
-        F.shiftright(cell, 6).cast("int").alias("at"), F.expr("shiftleft(1L, cast(print & 63 as int))").alias("bit"))
-    cells = cells.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    found = np.zeros(1 << filter_bits - 6, np.uint64)
-    found[cells.column("at").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
-    return found
+    def __init__(self, words: Words, n: int, frequent: np.ndarray):
+        first, prints = words.fingerprints(n)
+        set_ = has_bit(frequent, prints)
+        first, prints = first[set_], prints[set_]
+        self.bytes = words.bytes.tobytes()
+        self.start = start = words.starts[first]
+        self.length = length = words.ends[first + n - 1] - start
+        _, self.pointer, self.group = np.unique(prints, return_index=True, return_inverse=True)
+        other = self.pointer[self.group]
+        self.same = same = length == length[other]
+        open_ = np.flatnonzero(same & (other != np.arange(len(other))))
+        for k in range(COMPARED_BYTES):
+            open_ = open_[length[open_] > k]
+            differs = words.bytes[start[open_] + k] != words.bytes[start[other[open_]] + k]
+            same[open_[differs]] = False
+        long = open_[(length[open_] > COMPARED_BYTES) & same[open_]]
+        same[long] = [a == b for a, b in zip(self.texts(long), self.texts(other[long]), strict=True)]
+
+    def texts(self, at: np.ndarray) -> list[str]:
+        starts, ends = self.start[at], self.start[at] + self.length[at]
+        return [self.bytes[a:b].decode("utf-8", "surrogatepass") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 def phrases_at(words: Words, n: int, frequent: np.ndarray) -> Iterator[tuple[str, int]]:
     """The text and number of every sequence of n words that is set in `frequent`.
 
-    One occurrence of each fingerprint gives the text, and all others are compared with it; one that differs counts
-    under its own text.
+    An occurrence that differs from others with its fingerprint counts under its own text.
     """
-    first, prints = words.fingerprints(n)
-    set_ = has_bit(frequent, prints)
-    first, prints = first[set_], prints[set_]
-    start, length = words.starts[first], words.ends[first + n - 1] - words.starts[first]
-    _, pointer, group = np.unique(prints, return_index=True, return_inverse=True)
-    other = pointer[group]
-    same = length == length[other]
-    open_ = np.flatnonzero(same & (other != np.arange(len(other))))
-    for k in range(COMPARED_BYTES):
-        open_ = open_[length[open_] > k]
-        differs = words.bytes[start[open_] + k] != words.bytes[start[other[open_]] + k]
-        same[open_[differs]] = False
-    span = lambda i: words.bytes[start[i]:start[i] + length[i]].tobytes()
-    for i in open_[length[open_] > COMPARED_BYTES].tolist():
-        same[i] = same[i] and span(i) == span(other[i])
-    for i, count in zip(pointer.tolist(), np.bincount(group[same], minlength=len(pointer)).tolist(), strict=True):
-        yield span(i).decode("utf-8", "surrogatepass"), count
-    for i in np.flatnonzero(~same).tolist():
-        yield span(i).decode("utf-8", "surrogatepass"), 1
+    spans = Spans(words, n, frequent)
+    counts = np.bincount(spans.group[spans.same], minlength=len(spans.pointer))
+    yield from zip(spans.texts(spans.pointer), counts.tolist(), strict=True)
+    for text in spans.texts(np.flatnonzero(~spans.same)):
+        yield text, 1
 
 
-def phrase_counts(documents: DataFrame, max_words: int, min_count: int, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Frequent sequences of 1 to `max_words` words: lang, phrase, words, n. With no words, n counts all words of lang."""
-    texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    allowed, frequent = None, np.zeros(1 << filter_bits - 6, np.uint64)
-    for lengths in (range(1, 2), range(2, 3), range(3, max_words + 1)):
-        if lengths:
-            allowed = frequent_sequences(texts, lengths, allowed, min_count, filter_bits)
-            frequent |= allowed
+def word_numbers(words: Words, known: dict[str, int]) -> np.ndarray:
+    """The number that `known` gives each word, 0 for others."""
+    spans = Spans(words, 1, EVERYTHING)
+    numbers = np.array([known.get(t, 0) for t in spans.texts(spans.pointer)], np.int64)[spans.group]
+    numbers[~spans.same] = [known.get(t, 0) for t in spans.texts(np.flatnonzero(~spans.same))]
+    return numbers
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.string(), pa.string(), pa.int32(), pa.int64()
-        held: Counter = Counter()
 
-        def rows() -> pa.RecordBatch:
-            columns = [*zip(*held, strict=True), list(held.values())] if held else [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                              names=["lang", "phrase", "words", "n"])
+def word_counts(texts: DataFrame, min_count: int) -> DataFrame:
+    """Frequent words: lang, phrase, words (1), n. With an empty phrase and no words, n counts all words of lang."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, Counter] = {}
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for language, counts in held.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(pa.scalar(language, pa.string()), len(counts)), pa.array(counts.keys(), pa.string()),
+                     pa.array(counts.values(), pa.int64())], names=["lang", "phrase", "n"])
+            held.clear()
         for batch in batches:
             for language, words in chunks(batch):
-                held[language, "", 0] += len(words)
-                for n in range(1, max_words + 1):
-                    for phrase, count in phrases_at(words, n, frequent):
-                        held[language, phrase, n] += count
-                if len(held) > HELD_PHRASES:
-                    yield rows()
-                    held.clear()
-        yield rows()
-    counts = texts.mapInArrow(run, "lang string, phrase string, words int, n bigint")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(
+                counts = held.setdefault(language, Counter())
+                counts[""] += len(words)
+                for word, count in phrases_at(words, 1, EVERYTHING):
+                    counts[word] += count
+                if sum(map(len, held.values())) > HELD_WORDS:
+                    yield from rows()
+        yield from rows()
+    counts = texts.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(
+        F.sum("n").alias("n"))
+    return counts.select("lang", "phrase", (F.col("phrase") != "").cast("int").alias("words"), "n").filter(
         (F.col("n") >= min_count) | (F.col("words") == 0))
 
 
+def added(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of `keys`, and the sums of each."""
+    order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0])
+    keys, sums = keys[:, order], sums[order]
+    new = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+    return keys[:, new], np.add.reduceat(sums, new) if len(new) else sums
+
+
+class Sequences:
+    """Counts sequences of frequent words by their fingerprints, and turns fingerprints back into text.
+
+    `vocabulary` has the columns lang and phrase; a word's number is its row, from 1. A fingerprint takes as many 64-bit
+    columns as its words need.
+    """
+
+    def __init__(self, vocabulary: pa.Table):
+        self.vocabulary = vocabulary.combine_chunks()
+        self.bits = max(1, vocabulary.num_rows.bit_length())
+        self.digits = 63 // self.bits
+
+    def columns(self, max_words: int) -> list[str]:
+        return [f"print{i}" for i in range(-(-max_words // self.digits))]
+
+    def prints(self, numbers: np.ndarray, first: np.ndarray, n: int, columns: int) -> np.ndarray:
+        found = np.zeros((columns, len(first)), np.int64)
+        for i in range(n):
+            found[i // self.digits] |= numbers[first + i] << (self.bits * (i % self.digits))
+        return found
+
+    def counts(self, texts: DataFrame, lengths: range, pairs: np.ndarray | None, min_count: int) -> DataFrame:
+        """Fingerprint and n of every sequence with at least `min_count` occurrences.
+
+        With `pairs`, only sequences are counted whose neighbouring words are all set in that bit field.
+        """
+        columns = self.columns(lengths.stop - 1)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known: dict[str, dict[str, int]] = {}
+            for i, (language, word) in enumerate(zip(*(c.to_pylist() for c in self.vocabulary.columns), strict=True), 1):
+                known.setdefault(language, {})[word] = i
+            held = [np.empty((len(columns), 0), np.int64)], [np.empty(0, np.int64)]
+
+            def rows(prints: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([pa.array(c) for c in (*prints, sums)], names=[*columns, "n"])
+            for batch in batches:
+                for language, words in chunks(batch):
+                    numbers = word_numbers(words, known.get(language, {}))
+                    rare, apart = np.cumsum(np.r_[0, numbers == 0]), np.zeros(len(words) + 1, np.int64)
+                    if pairs is not None:
+                        first = words.sequences(2)
+                        apart[first + 1] = ~has_bit(pairs, mixed(self.prints(numbers, first, 2, 1)[0].view(np.uint64)))
+                    apart = np.cumsum(apart)
+                    for n in lengths:
+                        first = words.sequences(n)
+                        first = first[(rare[first + n] == rare[first]) & (apart[first + n - 1] == apart[first])]
+                        prints, sums = added(self.prints(numbers, first, n, len(columns)), np.ones(len(first), np.int64))
+                        held[0].append(prints)
+                        held[1].append(sums)
+                    if sum(map(len, held[1])) > HELD_ROWS:
+                        prints, sums = added(np.concatenate(held[0], axis=1), np.concatenate(held[1]))
+                        held = [prints], [sums]
+                        if len(sums) > HELD_ROWS / 2:
+                            yield rows(prints, sums)
+                            held = [prints[:, :0]], [sums[:0]]
+            yield rows(*added(np.concatenate(held[0], axis=1), np.concatenate(held[1])))
+        counts = texts.mapInArrow(count, ", ".join(f"{c} bigint" for c in [*columns, "n"]))
+        return counts.groupBy(*columns).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+
+    def phrases(self, counts: DataFrame) -> DataFrame:
+        """The text of each fingerprint: lang, phrase, words, n."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            languages, names = self.vocabulary.columns
+            for batch in batches:
+                numbers = [(c.to_numpy() >> (self.bits * i)) & ((1 << self.bits) - 1)
+                           for c in batch.columns[:-1] for i in range(self.digits)]
+                rows = [pa.array(d - 1, mask=d == 0) for d in numbers]
+                phrase = pc.binary_join_element_wise(*(names.take(r) for r in rows), " ", null_handling="skip")
+                yield from pa.table({"lang": languages.take(rows[0]), "phrase": phrase, "words": pa.array(
+                    np.count_nonzero(numbers, axis=0).astype(np.int32)), "n": batch.column("n")}).to_batches()
+        return counts.mapInArrow(run, "lang string, phrase string, words int, n bigint")
+
+
+def bit_field(pairs: DataFrame, filter_bits: int) -> np.ndarray:
+    """A bit field in which the fingerprint of every pair is set.
+
+    The field has a fixed size; beyond it more rare sequences look frequent and are counted in vain, which does no harm.
+    """
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell = mixed(batch.column(0).to_numpy().view(np.uint64)) & np.uint64((1 << filter_bits) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((cell >> np.uint64(6)).astype(np.int32)),
+                 pa.array((np.uint64(1) << (cell & np.uint64(63))).view(np.int64))], names=["at", "bit"])
+    found = pairs.mapInArrow(cells, "at int, bit bigint").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    field = np.zeros(1 << filter_bits - 6, np.uint64)
+    field[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return field
+
+
+def phrase_counts(documents: DataFrame, max_words: int, min_count: int, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """Frequent sequences of 1 to `max_words` words: lang, phrase, words, n. With no words, n counts all words of lang."""
+    texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
+    found = word_counts(texts, min_count).transform(stored)
+    sequences = Sequences(found.filter("words = 1").select("lang", "phrase").toArrow())
+    if max_words > 1:
+        pairs = sequences.counts(texts, range(2, 3), None, min_count).transform(stored)
+        found = found.unionByName(sequences.phrases(pairs))
+    if max_words > 2:
+        longer = sequences.counts(texts, range(3, max_words + 1), bit_field(pairs, filter_bits), min_count)
+        found = found.unionByName(sequences.phrases(longer))
+    return found
+
+
 def part_of(phrase: str, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), start, length), " ")
 

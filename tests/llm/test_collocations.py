@@ -82,3 +82,34 @@ def test_large_texts_are_cut_between_pieces(monkeypatch):
     whole = counted()
     monkeypatch.setattr(co, "CHUNK_BYTES", 100)
     assert len(list(co.chunks(batch))) > 20 and counted() == whole
+
+
+def test_each_phrase_becomes_text_once(spark, monkeypatch):
+    """However many tasks hold a phrase, only its total is written out."""
+    rows = [(t, "en") for t in texts(4, 240)]
+    made = []
+    frame = type(spark.range(1))
+    plain = frame.mapInArrow
+
+    def kept(self, *args, **kwargs):
+        made.append(plain(self, *args, **kwargs))
+        return made[-1]
+    monkeypatch.setattr(frame, "mapInArrow", kept)
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(8)
+    found = co.phrase_counts(docs, 5, 8).filter("words > 1").count()
+    written = sum(f.filter("words > 1").count() for f in made if "words" in f.columns)
+    assert written == found > 60
+
+
+def test_phrases_of_a_large_vocabulary_need_several_columns(spark):
+    """Five words with numbers of 21 bits or more don't fit into one 64-bit integer."""
+    names = [f"w{i}" for i in range(1 << 20)] + ["à", "b"]
+    sequences = co.Sequences(pa.table({"lang": ["en"] * len(names), "phrase": names}))
+    text = "à b w0 w7 à. b w1048575 " * 3
+    docs = spark.createDataFrame([(text, "en"), (text, "fr")], "text string, lang string")
+    found = sequences.phrases(sequences.counts(docs, range(2, 6), None, 3))
+    want = Counter(" ".join(words[i:i + n]) for piece in text.split(".") for words in [piece.split()]
+                   for n in range(2, 6) for i in range(len(words) - n + 1))
+    assert len(sequences.columns(5)) == 2
+    assert {(r.lang, r.phrase, r.words, r.n) for r in found.collect()} == {
+        ("en", phrase, phrase.count(" ") + 1, n) for phrase, n in want.items() if n >= 3}
