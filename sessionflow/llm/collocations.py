@@ -1,7 +1,8 @@
-"""Mine phrases whose words keep together: Rabin-Karp fingerprints count word sequences, and only frequent ones become text.
+"""Mine phrases whose words keep together: each word is passed on once, with the words after it, and sorting these
+windows brings all occurrences of a phrase together. Only frequent phrases become text.
 
-The fingerprint of a sequence has the numbers of its words as digits. Only frequent words have a number, and the base
-exceeds the largest one, so different sequences never share a fingerprint.
+The fingerprint of a window has the numbers of its words as digits. Only frequent words have a number, and the base
+exceeds the largest one, so different windows never share a fingerprint.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from .minhash import mixed
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
-FILTER_BITS = 26
+COMMON_SHARE = 200
 CHUNK_BYTES = 2_000_000
-HELD_ROWS = 2_000_000
+HELD_ROWS = 1_000_000
 HELD_WORDS = 500_000
 COMPARED_BYTES = 64
 BREAK, SPACE = 10, 32
@@ -179,10 +180,8 @@ def word_counts(texts: DataFrame, min_count: int) -> DataFrame:
         (F.col("n") >= min_count) | (F.col("words") == 0))
 
 
-def added(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different columns of `keys`, and the sums of each."""
-    order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0])
-    keys, sums = keys[:, order], sums[order]
+def runs(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of `keys`, in which equal ones are neighbours, and the sums of each."""
     new = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
     return keys[:, new], np.add.reduceat(sums, new) if len(new) else sums
 
@@ -191,7 +190,7 @@ class Sequences:
     """Counts sequences of frequent words by their fingerprints, and turns fingerprints back into text.
 
     `vocabulary` has the columns lang and phrase; a word's number is its row, from 1. A fingerprint takes as many 64-bit
-    columns as its words need.
+    columns as its words need, the first word in the highest bits.
     """
 
     def __init__(self, vocabulary: pa.Table):
@@ -202,58 +201,91 @@ class Sequences:
     def columns(self, max_words: int) -> list[str]:
         return [f"print{i}" for i in range(-(-max_words // self.digits))]
 
-    def prints(self, numbers: np.ndarray, first: np.ndarray, n: int, columns: int) -> np.ndarray:
-        found = np.zeros((columns, len(first)), np.int64)
-        for i in range(n):
-            found[i // self.digits] |= numbers[first + i] << (self.bits * (i % self.digits))
-        return found
+    def shift(self, word: int) -> int:
+        return self.bits * (self.digits - 1 - word % self.digits)
 
-    def counts(self, texts: DataFrame, lengths: range, pairs: np.ndarray | None, min_count: int) -> DataFrame:
-        """Fingerprint and n of every sequence with at least `min_count` occurrences.
+    def number(self, prints, word: int):
+        """The number of one word of each fingerprint, from the columns `prints`."""
+        return (prints[word // self.digits] >> self.shift(word)) & ((1 << self.bits) - 1)
 
-        With `pairs`, only sequences are counted whose neighbouring words are all set in that bit field.
-        """
+    def windows(self, texts: DataFrame, lengths: range) -> DataFrame:
+        """Fingerprint and n of the words from each word on, up to the longest length, a rare word or the piece's end."""
         columns = self.columns(lengths.stop - 1)
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known: dict[str, dict[str, int]] = {}
             for i, (language, word) in enumerate(zip(*(c.to_pylist() for c in self.vocabulary.columns), strict=True), 1):
                 known.setdefault(language, {})[word] = i
-            held = [np.empty((len(columns), 0), np.int64)], [np.empty(0, np.int64)]
-
-            def rows(prints: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([pa.array(c) for c in (*prints, sums)], names=[*columns, "n"])
+            held: list[np.ndarray] = []
+
+            def rows() -> Iterator[pa.RecordBatch]:
+                if held:
+                    prints = np.concatenate(held, axis=1)
+                    held.clear()
+                    prints = prints[:, np.lexsort(prints[::-1])]
+                    prints, sums = runs(prints, np.ones(prints.shape[1], np.int64))
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*prints, sums)], names=[*columns, "n"])
             for batch in batches:
                 for language, words in chunks(batch):
-                    numbers = word_numbers(words, known.get(language, {}))
-                    rare, apart = np.cumsum(np.r_[0, numbers == 0]), np.zeros(len(words) + 1, np.int64)
-                    if pairs is not None:
-                        first = words.sequences(2)
-                        apart[first + 1] = ~has_bit(pairs, mixed(self.prints(numbers, first, 2, 1)[0].view(np.uint64)))
-                    apart = np.cumsum(apart)
-                    for n in lengths:
-                        first = words.sequences(n)
-                        first = first[(rare[first + n] == rare[first]) & (apart[first + n - 1] == apart[first])]
-                        prints, sums = added(self.prints(numbers, first, n, len(columns)), np.ones(len(first), np.int64))
-                        held[0].append(prints)
-                        held[1].append(sums)
-                    if sum(map(len, held[1])) > HELD_ROWS:
-                        prints, sums = added(np.concatenate(held[0], axis=1), np.concatenate(held[1]))
-                        held = [prints], [sums]
-                        if len(sums) > HELD_ROWS / 2:
-                            yield rows(prints, sums)
-                            held = [prints[:, :0]], [sums[:0]]
-            yield rows(*added(np.concatenate(held[0], axis=1), np.concatenate(held[1])))
-        counts = texts.mapInArrow(count, ", ".join(f"{c} bigint" for c in [*columns, "n"]))
-        return counts.groupBy(*columns).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+                    if len(words):
+                        held.append(self.prints(words.piece, word_numbers(words, known.get(language, {})), lengths))
+                    if sum(p.shape[1] for p in held) > HELD_ROWS:
+                        yield from rows()
+            yield from rows()
+        return texts.mapInArrow(run, ", ".join(f"{c} bigint" for c in [*columns, "n"]))
+
+    def prints(self, piece: np.ndarray, numbers: np.ndarray, lengths: range) -> np.ndarray:
+        """The fingerprint of each window that has at least the shortest length."""
+        size = len(numbers) + int(piece[-1])
+        line = np.zeros(size + lengths.stop, np.int64)
+        line[np.arange(len(numbers)) + piece] = numbers
+        start = np.flatnonzero(np.all([line[i:size + i] for i in range(lengths.start)], axis=0))
+        found = np.zeros((len(self.columns(lengths.stop - 1)), len(start)), np.int64)
+        inside = np.ones(len(start), bool)
+        for i in range(lengths.stop - 1):
+            number = line[start + i]
+            inside &= number > 0
+            found[i // self.digits] |= (number * inside) << self.shift(i)
+        return found
+
+    def counts(self, texts: DataFrame, lengths: range, common: int | None, min_count: int) -> DataFrame:
+        """Fingerprint and n of every sequence with at least `min_count` occurrences.
+
+        A task gets all windows that are equal up to their first word which is not among the `common` first ones of the
+        vocabulary. So no phrase brings more windows into one task than such a word has occurrences.
+        """
+        columns, common = self.columns(lengths.stop - 1), common or 0
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                *prints, sums = (c.to_numpy() for c in batch.columns)
+                for n in lengths:
+                    kept = np.zeros((len(columns), len(sums)), np.int64)
+                    for i in range(n):
+                        kept[i // self.digits] |= self.number(prints, i) << self.shift(i)
+                    found, total = runs(kept, sums)
+                    # Further occurrences can be in the batches beside this one, and those of common words in other tasks.
+                    passed = (total >= min_count) | np.all([self.number(found, i) <= common for i in range(n)], axis=0)
+                    passed[:1] = passed[-1:] = True
+                    passed &= self.number(found, n - 1) > 0
+                    yield pa.RecordBatch.from_arrays([pa.array(c[passed]) for c in (*found, total)], names=[*columns, "n"])
+        numbers = [F.expr(f"shiftright(print{i // self.digits}, {self.shift(i)}) & {(1 << self.bits) - 1}L")
+                   for i in range(lengths.stop - 1)]
+        keys, before = numbers[:1], F.lit(True)
+        for last, number in zip(numbers, numbers[1:], strict=False):
+            before = before & (last <= common)
+            keys.append(F.when(before, number))
+        windows = self.windows(texts, lengths).repartition(*keys).sortWithinPartitions(*columns)
+        return windows.mapInArrow(run, windows.schema).groupBy(*columns).agg(F.sum("n").alias("n")).filter(
+            F.col("n") >= min_count)
 
     def phrases(self, counts: DataFrame) -> DataFrame:
         """The text of each fingerprint: lang, phrase, words, n."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             languages, names = self.vocabulary.columns
             for batch in batches:
-                numbers = [(c.to_numpy() >> (self.bits * i)) & ((1 << self.bits) - 1)
-                           for c in batch.columns[:-1] for i in range(self.digits)]
+                prints = [c.to_numpy() for c in batch.columns[:-1]]
+                numbers = [self.number(prints, i) for i in range(len(prints) * self.digits)]
                 rows = [pa.array(d - 1, mask=d == 0) for d in numbers]
                 phrase = pc.binary_join_element_wise(*(names.take(r) for r in rows), " ", null_handling="skip")
                 yield from pa.table({"lang": languages.take(rows[0]), "phrase": phrase, "words": pa.array(
@@ -261,35 +293,17 @@ class Sequences:
         return counts.mapInArrow(run, "lang string, phrase string, words int, n bigint")
 
 
-def bit_field(pairs: DataFrame, filter_bits: int) -> np.ndarray:
-    """A bit field in which the fingerprint of every pair is set.
-
-    The field has a fixed size; beyond it more rare sequences look frequent and are counted in vain, which does no harm.
-    """
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell = mixed(batch.column(0).to_numpy().view(np.uint64)) & np.uint64((1 << filter_bits) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((cell >> np.uint64(6)).astype(np.int32)),
-                 pa.array((np.uint64(1) << (cell & np.uint64(63))).view(np.int64))], names=["at", "bit"])
-    found = pairs.mapInArrow(cells, "at int, bit bigint").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    field = np.zeros(1 << filter_bits - 6, np.uint64)
-    field[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return field
-
-
-def phrase_counts(documents: DataFrame, max_words: int, min_count: int, filter_bits: int = FILTER_BITS) -> DataFrame:
+def phrase_counts(documents: DataFrame, max_words: int, min_count: int, common_share: int = COMMON_SHARE) -> DataFrame:
     """Frequent sequences of 1 to `max_words` words: lang, phrase, words, n. With no words, n counts all words of lang."""
     texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     found = word_counts(texts, min_count).transform(stored)
-    sequences = Sequences(found.filter("words = 1").select("lang", "phrase").toArrow())
-    if max_words > 1:
-        pairs = sequences.counts(texts, range(2, 3), None, min_count).transform(stored)
-        found = found.unionByName(sequences.phrases(pairs))
-    if max_words > 2:
-        longer = sequences.counts(texts, range(3, max_words + 1), bit_field(pairs, filter_bits), min_count)
-        found = found.unionByName(sequences.phrases(longer))
-    return found
+    if max_words < 2:
+        return found
+    words = found.filter("words = 1").select("lang", "phrase", "n").toArrow().sort_by([("n", "descending")])
+    n = words.column("n").to_numpy()
+    sequences = Sequences(words.select(["lang", "phrase"]))
+    common = int(np.count_nonzero(n > n.sum() / common_share))
+    return found.unionByName(sequences.phrases(sequences.counts(texts, range(2, max_words + 1), common, min_count)))
 
 
 def part_of(phrase: str, start: Column, length: Column) -> Column:
@@ -297,7 +311,7 @@ def part_of(phrase: str, start: Column, length: Column) -> Column:
 
 
 def collocations(documents: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, top: int = TOP,
-                 filter_bits: int = FILTER_BITS) -> DataFrame:
+                 common_share: int = COMMON_SHARE) -> DataFrame:
     """The `top` phrases of each language by how much more often than chance their parts stand together.
 
     Returns lang, rank, phrase, a (occurrences), l and r (those of its two parts), n (words of the language) and score,
@@ -307,8 +321,10 @@ def collocations(documents: DataFrame, max_words: int = MAX_WORDS, min_count: in
 
     A to Z count as lower case. Null and empty texts have no words, a null language is `und`, repeated rows count as
     often as they are given, and ties go to the more frequent phrase, then to the first in byte order.
+
+    Phrases that begin with words which make up more than one in `common_share` of all are counted by several tasks.
     """
-    counts = phrase_counts(documents, max_words, min_count, filter_bits).transform(stored)
+    counts = phrase_counts(documents, max_words, min_count, common_share).transform(stored)
     known = counts.filter("words > 0").select("lang", "phrase", "n")
     found = counts.filter("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
     cuts = found.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")).select(

@@ -8,7 +8,7 @@ import pytest
 
 from sessionflow.llm import collocations as co
 
-from .helpers import odd_documents, plain_lower
+from .helpers import odd_documents, plain_lower, sentences
 
 
 def by_hand(rows, max_words, min_count, top):
@@ -42,12 +42,12 @@ def texts(seed, n):
             for _ in range(n)]
 
 
-@pytest.mark.parametrize("filter_bits", [8, 26])
-def test_phrases_equal_a_count_by_hand(spark, filter_bits):
-    """With a small bit field, many rare sequences look frequent at first."""
+@pytest.mark.parametrize("common_share", [8, 26])
+def test_phrases_equal_a_count_by_hand(spark, common_share):
+    """With a larger share number, more words count as common, and their phrases are added up from several tasks."""
     rows = [(t, random.Random(i).choice(["en", "fr", None])) for i, t in enumerate(texts(1, 200))]
     docs = spark.createDataFrame(rows, "text string, lang string").unionByName(odd_documents(spark).select("text", "lang"))
-    found = [tuple(r) for r in co.collocations(docs, 5, 8, 40, filter_bits).collect()]
+    found = [tuple(r) for r in co.collocations(docs, 5, 8, 40, common_share).collect()]
     want = list(by_hand([(r.text, r.lang) for r in docs.collect()], 5, 8, 40))
     assert len(want) > 60 and sorted(found) == sorted(want)
     assert co.collocations(docs.limit(0)).count() == 0
@@ -101,6 +101,24 @@ def test_each_phrase_becomes_text_once(spark, monkeypatch):
     assert written == found > 60
 
 
+@pytest.mark.parametrize("n_texts", [50, 250])
+def test_each_word_is_passed_on_at_most_once(spark, monkeypatch, n_texts):
+    """In the larger table most pairs of words are frequent; its rows still grow with its words only."""
+    rows = [(sentences(i, 200, 4), "en") for i in range(n_texts)]
+    made = []
+    frame = type(spark.range(1))
+    plain = frame.mapInArrow
+
+    def kept(self, *args, **kwargs):
+        made.append(plain(self, *args, **kwargs))
+        return made[-1]
+    monkeypatch.setattr(frame, "mapInArrow", kept)
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = co.phrase_counts(docs, 5, 30, 8).filter("words > 1").count()
+    assert max(f.count() for f in made) <= n_texts * 200
+    assert (found > 900) == (n_texts == 250)
+
+
 def test_phrases_of_a_large_vocabulary_need_several_columns(spark):
     """Five words with numbers of 21 bits or more don't fit into one 64-bit integer."""
     names = [f"w{i}" for i in range(1 << 20)] + ["à", "b"]
